@@ -18,6 +18,7 @@ def tables(name: str) -> str:
 def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
+    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
     s = (
         SparkSession.builder.master("local[8]")
         .appName("trajlake-tests")
@@ -25,10 +26,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
