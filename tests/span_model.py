@@ -32,7 +32,7 @@ def dedupe(rows):
     best = {}
     for r in rows:
         k = (r["cwd"], r["session_id"], r["seq"])
-        rank = (r["received_at"], parse(r["data"]) is None)
+        rank = (r["received_at"], parse(r["data"]) is None, r["time"] is None)
         if k not in best or rank < best[k][0]:
             best[k] = (rank, r)
     return [r for _, r in best.values()]

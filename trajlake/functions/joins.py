@@ -11,21 +11,24 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "in
     """Equi-join on ``on`` with null-safe equality, keeping one copy of the keys.
 
     Spark plans ``<=>`` as an ordinary equi-join key, so this stays a
-    hash or sort-merge join. For full outer joins the key columns are
-    coalesced from both sides.
+    hash or sort-merge join. Every right-side column is renamed first, so
+    joining two frames derived from the same table is never ambiguous. For
+    full outer joins the key columns are coalesced from both sides.
     """
     on = list(on)
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in on]
-    j = left.join(r, cond, how)
+    tag = "_r_"
+    r = right.select(*[F.col(c).alias(tag + c) for c in right.columns])
+    cond = [F.col(c).eqNullSafe(F.col(tag + c)) for c in on]
+    l = left.select(*[F.col(c) for c in left.columns])
+    j = l.join(r, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return j
     if how in ("full", "full_outer", "outer"):
-        keys = [F.coalesce(left[c], r[f"_r_{c}"]).alias(c) for c in on]
+        keys = [F.coalesce(F.col(c), F.col(tag + c)).alias(c) for c in on]
     elif how in ("right", "right_outer"):
-        keys = [r[f"_r_{c}"].alias(c) for c in on]
+        keys = [F.col(tag + c).alias(c) for c in on]
     else:
-        keys = [left[c] for c in on]
-    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
-        return j
-    rest_left = [left[c] for c in left.columns if c not in on]
-    rest_right = [r[c] for c in r.columns if not c.startswith("_r_")]
+        keys = [F.col(c) for c in on]
+    rest_left = [F.col(c) for c in left.columns if c not in on]
+    rest_right = [F.col(tag + c).alias(c) for c in right.columns if c not in on]
     return j.select(*keys, *rest_left, *rest_right)

@@ -20,13 +20,13 @@ def ingest_event_log(raw: DataFrame) -> DataFrame:
     Rows equal in ``(cwd, session_id, seq)`` are one event; the copy with the
     earliest ``received_at`` is kept and ``n_copies`` counts the merged rows.
     ``valid`` is true when ``data`` is a JSON object. Copies received at the
-    same instant are ordered valid payload first, so the choice is
-    deterministic. The aggregation is partial on the map side, so repeated
+    same instant are ordered valid payload first, then those with a time,
+    so the choice is deterministic. The aggregation is partial on the map side, so repeated
     deliveries shrink before the shuffle on the event key.
     """
     bad = ~is_json_object(F.col("data"))
     kept = raw.groupBy(*SESSION_KEY, "seq").agg(
-        F.min(F.struct("received_at", bad.alias("bad"), "time", "type", "data")).alias("_k"),
+        F.min(F.struct("received_at", bad.alias("bad"), F.col("time").isNull().alias("no_time"), "time", "type", "data")).alias("_k"),
         F.count(F.lit(1)).alias("n_copies"),
     )
     return kept.select(

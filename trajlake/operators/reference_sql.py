@@ -6,7 +6,7 @@ because they only run on test-sized data.
 """
 
 # The deduplicated log: earliest received copy per (cwd, session_id, seq),
-# valid payloads first among copies received at the same instant.
+# valid payloads (then those with a time) first among copies received at the same instant.
 EVENT_LOG_SQL = """
 WITH t AS (
   SELECT *, CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END AS is_obj
@@ -15,7 +15,7 @@ WITH t AS (
 SELECT cwd, session_id, seq, time, type, data, received_at, coalesce(is_obj, false) AS valid, n_copies
 FROM (
   SELECT *, row_number() OVER (PARTITION BY cwd, session_id, seq
-                               ORDER BY received_at, coalesce(is_obj, false) DESC, time, type, data) AS rn,
+                               ORDER BY received_at, coalesce(is_obj, false) DESC, time IS NULL, time, type, data) AS rn,
          count(*) OVER (PARTITION BY cwd, session_id, seq) AS n_copies
   FROM t
 ) WHERE rn = 1
@@ -51,7 +51,7 @@ WITH t AS (
 ), log AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY cwd, session_id, seq
-                                 ORDER BY received_at, coalesce(is_obj, false) DESC, time, type, data) AS rn
+                                 ORDER BY received_at, coalesce(is_obj, false) DESC, time IS NULL, time, type, data) AS rn
     FROM t) WHERE rn = 1
 ), r AS (
   SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, type, count(*) AS raw_rows FROM agent_events GROUP BY 1, 2
