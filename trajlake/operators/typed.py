@@ -66,7 +66,7 @@ def parse_events(log: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", _reject_reason(F.col("valid"), F.col("_j")))
 
 
-def flatten(parsed: DataFrame) -> DataFrame:
+def flatten(parsed: DataFrame, extra: list | None = None) -> DataFrame:
     col = F.col("_j")
 
     def j(path: str) -> F.Column:
@@ -100,6 +100,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
         j("reason.kind").alias("reason_kind"),
         j("error").isNotNull().alias("has_error"),
         (F.coalesce(F.size(j("message.content")), F.lit(0)) > 0).alias("has_content"),
+        *(extra or []),
     )
 
 
