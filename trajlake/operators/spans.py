@@ -142,12 +142,13 @@ def _turn_spans(rows: DataFrame) -> DataFrame:
 
 
 def _step_rows(rows: DataFrame) -> DataFrame:
-    """Step and tool-call rows with their step-group window columns.
+    """Turn-level rows with their step-group window columns added.
 
     The group is ``(session, turn, nte, step)``: rows after a turn end start
-    a new group, because that end closed every open step of the turn.
+    a new group, because that end closed every open step of the turn. Turn
+    rows have no step, so they sit in groups of their own and open nothing.
     """
-    steps = rows.filter(~F.col("type").isin(TURN_START, TURN_END))
+    steps = rows
     group = Window.partitionBy(*SESSION_KEY, "turn", "nte_seq", "step")
     earlier = group.orderBy("seq").rowsBetween(_UNB, -1)
     upto = group.orderBy("seq").rowsBetween(_UNB, _CUR)
@@ -188,7 +189,7 @@ def _last_value(field: str) -> F.Column:
 
 
 def _chat_spans(steps: DataFrame) -> DataFrame:
-    chat_rows = steps.filter((F.col("type") != TOOL_CALL) & F.col("_span").isNotNull())
+    chat_rows = steps.filter(F.col("type").isin(STEP_START, CHUNK, MESSAGE, STEP_END) & F.col("_span").isNotNull())
     is_chunk = F.col("type") == CHUNK
 
     def units(kind: str) -> F.Column:
@@ -313,14 +314,21 @@ def _tool_spans(steps: DataFrame, results: DataFrame) -> DataFrame:
 class SpanFrames:
     """The three span kinds of a typed event table, superseded spans included.
 
-    Built lazily from one shuffle of the typed rows on (session, turn); each
-    property is a DataFrame sharing that exchange.
+    Built from one shuffle of the typed rows on (session, turn). With
+    ``materialize`` the windowed frame is checkpointed once, so the turn,
+    chat and tool branches read it instead of each recomputing the shuffle
+    and sorts; the checkpoint keeps its hash partitioning, so the chat
+    aggregation needs no new exchange.
     """
 
-    def __init__(self, typed: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS):
+    def __init__(self, typed: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS, materialize: bool = False):
         self.typed = typed
-        rows = _turn_rows(typed, max_args)
-        steps = _step_rows(rows)
+        steps = _step_rows(_turn_rows(typed, max_args))
+        if materialize:
+            from trajlake.session import cut_lineage
+
+            steps = cut_lineage(steps)
+        rows = steps
         self.turns = _turn_spans(rows)
         self.chats = _chat_spans(steps)
         self.results = classify_tool_results(typed)
@@ -445,18 +453,35 @@ def drain(spans: DataFrame, last_times: DataFrame | None, at_ms: int | None = No
     return spans.filter(~is_open).unionByName(drained)
 
 
-def build_span_table(log: DataFrame, typed: DataFrame | None = None, max_args: int = MAX_TOOL_ARGUMENTS) -> DataFrame:
+SPAN_INPUT_COLUMNS = [
+    "cwd", "session_id", "seq", "time", "type", "turn", "step", "provider", "model", "chunk_type", "chunk_units",
+    "input_tokens", "output_tokens", "cache_read_tokens", "cache_write_tokens", "call_id", "tool_name",
+    "result_call_id", "result_is_error", "error_name", "error_code", "reason_kind", "has_error", "has_content",
+]
+
+
+def span_input(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS) -> DataFrame:
+    """Every log row reduced to what the span fold reads: no payload text, arguments cut."""
+    from trajlake.operators.typed import flatten, parse_all
+
+    flat = flatten(parse_all(log), [F.col("keep")])
+    return flat.select(*SPAN_INPUT_COLUMNS, truncate_utf16(F.col("arguments"), max_args).alias("arguments"), "keep")
+
+
+def build_span_table(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS) -> DataFrame:
     """The span table of every session: turns, chats and tools, drained and linked.
 
     Superseded spans are left out; spans still open at a session's last event
-    are closed as ``drain`` at the session's greatest event time.
+    are closed as ``drain`` at the session's greatest event time. The log is
+    parsed once into slim rows (lengths instead of text), checkpointed, and
+    both the span fold and the drain times read that copy.
     """
-    from trajlake.operators.typed import typed_rows
+    from trajlake.session import cut_lineage
 
-    typed = typed if typed is not None else typed_rows(log.filter(F.col("valid")))
-    f = SpanFrames(typed, max_args)
+    slim = cut_lineage(span_input(log, max_args))
+    f = SpanFrames(slim.filter(F.col("keep")), max_args, materialize=True)
     spans = _all_spans(f).filter(F.col("closed_by") != "superseded")
-    spans = drain(spans, session_last_time(log))
+    spans = drain(spans, session_last_time(slim))
     return _with_ids(spans).select(*SPAN_COLUMNS)
 
 

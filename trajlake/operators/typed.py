@@ -66,6 +66,14 @@ def parse_events(log: DataFrame) -> DataFrame:
     return parsed.withColumn("_reason", _reject_reason(F.col("valid"), F.col("_j")))
 
 
+def parse_all(log: DataFrame) -> DataFrame:
+    """Every log row with its parsed payload (known, valid types only) and a ``keep`` flag."""
+    known = F.col("type").isin(KNOWN_TYPES)
+    parsed = log.withColumn("_j", F.when(F.col("valid") & known, F.from_json("data", schemas.EVENT_PAYLOAD)))
+    parsed = parsed.withColumn("_reason", _reject_reason(F.col("valid"), F.col("_j")))
+    return parsed.withColumn("keep", known & F.col("_reason").isNull())
+
+
 def flatten(parsed: DataFrame, extra: list | None = None) -> DataFrame:
     col = F.col("_j")
 
