@@ -271,3 +271,22 @@ def cap_backlog(log: DataFrame, max_events: int = 10_000) -> DataFrame:
         (F.max("_total") - F.count(F.lit(1))).alias("dropped"),
         F.min("seq").alias("min_kept_seq"),
     )
+
+
+def session_id_collisions(log: DataFrame) -> DataFrame:
+    """Session ids used under more than one cwd, with event counts.
+
+    Part keys and the span table treat such sessions apart, while the
+    exported conversation id (the session id alone) merges them; this lists
+    where that happens.
+    """
+    per = log.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("events"))
+    return (
+        per.groupBy("session_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_cwds"),
+            F.sum("events").alias("events"),
+            F.sort_array(F.flatten(F.collect_list(F.array(F.col("cwd"))))).alias("cwds"),
+        )
+        .filter(F.col("n_cwds") > 1)
+    )

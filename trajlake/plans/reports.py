@@ -88,3 +88,7 @@ def canonical_session_headers(spark: SparkSession, tables: str) -> DataFrame:
 
 def session_lineage(spark: SparkSession, tables: str) -> DataFrame:
     return H.session_lineage(_canonical(spark, tables))
+
+
+def session_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    return R.session_id_collisions(load_log(spark, tables))
