@@ -23,3 +23,28 @@ def test_chains(spark):
     assert got["orphan"] == ("orphan", 0, True, False, 0)
     assert got["c1"] == ("c2", 1, False, True, 1)
     assert got["c2"] == ("c1", 1, False, True, 1)
+
+
+def test_canonical_header_picks_earliest_created(spark):
+    rows = [
+        # The later header has the smaller version; the earliest created one must win.
+        ("s1", "session", 1, 10, "/w", None, None, None, None, None),
+        ("s1", "session", 0, 20, "/w", None, None, None, None, None),
+        # Identical copies collapse; depth defaults to 0 and absent optionals are omitted.
+        ("s2", "session", 1, 5, None, "s1", 7, "cli", None, "fast"),
+        ("s2", "session", 1, 5, None, "s1", 7, "cli", None, "fast"),
+        # The same id under another cwd is another session; text is kept byte-exact.
+        ("s2", "session", 0, 6, "C:\\dir \u00e9", None, None, None, 3, None),
+    ]
+    h = canonical_session_headers(spark.createDataFrame(rows, HEADERS))
+    got = {(r.cwd, r.session_id): r for r in h.collect()}
+    assert len(got) == 3
+    assert (got[("/w", "s1")].version, got[("/w", "s1")].created_at) == (1, 10)
+    assert got[(None, "s2")].delegation_depth == 0
+    assert got[(None, "s2")].header_line == (
+        '{"type":"session","version":1,"id":"s2","createdAt":5,"parentSession":"s1",'
+        '"seedLength":7,"origin":"cli","delegationDepth":0,"agentPreset":"fast"}'
+    )
+    assert got[("C:\\dir \u00e9", "s2")].header_line == (
+        '{"type":"session","version":0,"id":"s2","createdAt":6,"cwd":"C:\\\\dir \u00e9","delegationDepth":3}'
+    )

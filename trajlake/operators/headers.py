@@ -9,7 +9,8 @@ from trajlake.functions.joins import join_on
 from trajlake.functions.text import encode_key_segment, join_key, project_slug
 from trajlake.session import cut_lineage
 
-HEADER_FIELDS = ["version", "created_at", "parent_session", "seed_length", "origin", "delegation_depth", "agent_preset"]
+# Header fields in pick order: the earliest created header wins, the rest only break ties.
+HEADER_FIELDS = ["created_at", "version", "parent_session", "seed_length", "origin", "delegation_depth", "agent_preset"]
 
 
 def header_line(version, session_id, created_at, cwd, parent, seed_length, origin, depth, preset) -> F.Column:

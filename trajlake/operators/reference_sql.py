@@ -98,3 +98,237 @@ SELECT cwd, session_id, seq, part_no,
        max(seq) OVER (PARTITION BY cwd, session_id, part_no) AS seq_end
 FROM n
 """
+
+# One header per session: identical rows collapsed, earliest created first,
+# and the JSON header line with absent optional fields left out.
+CANONICAL_HEADERS_SQL = """
+WITH p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cwd, session_id
+                                 ORDER BY created_at, version, parent_session NULLS FIRST, seed_length NULLS FIRST,
+                                          origin NULLS FIRST, delegation_depth NULLS FIRST, agent_preset NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT * FROM session_headers)
+  ) WHERE rn = 1
+)
+SELECT cwd, session_id, version, created_at, parent_session, seed_length, origin,
+       coalesce(delegation_depth, 0) AS delegation_depth, agent_preset,
+       '{"type":"session","version":' || version || ',"id":' || to_json(session_id) || ',"createdAt":' || created_at
+       || coalesce(',"cwd":' || to_json(cwd), '') || coalesce(',"parentSession":' || to_json(parent_session), '')
+       || coalesce(',"seedLength":' || seed_length, '') || coalesce(',"origin":' || to_json(origin), '')
+       || ',"delegationDepth":' || coalesce(delegation_depth, 0)
+       || coalesce(',"agentPreset":' || to_json(agent_preset), '') || '}' AS header_line
+FROM p
+"""
+
+# Delegation chains walked one parent link at a time until a root, a parent
+# id with no header, or a repeat; descendants count the walks passing a header.
+SESSION_LINEAGE_SQL = """
+WITH RECURSIVE h AS (
+  SELECT cwd, session_id, created_at, parent_session FROM (
+    SELECT *, row_number() OVER (PARTITION BY cwd, session_id
+                                 ORDER BY created_at, version, parent_session NULLS FIRST, seed_length NULLS FIRST,
+                                          origin NULLS FIRST, delegation_depth NULLS FIRST, agent_preset NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT * FROM session_headers)
+  ) WHERE rn = 1
+), res AS (
+  SELECT session_id AS pid, cwd AS pcwd FROM (
+    SELECT session_id, cwd, row_number() OVER (PARTITION BY session_id ORDER BY created_at, cwd NULLS FIRST) AS rn FROM h
+  ) WHERE rn = 1
+), walk AS (
+  SELECT cwd, session_id, cwd AS cur_cwd, session_id AS cur_id, 0 AS depth,
+         [coalesce('c' || cwd, 'n') || chr(1) || session_id] AS path
+  FROM h
+  UNION ALL
+  SELECT w.cwd, w.session_id, r.pcwd, r.pid, w.depth + 1,
+         list_append(w.path, coalesce('c' || r.pcwd, 'n') || chr(1) || r.pid)
+  FROM walk w
+  JOIN h c ON c.cwd IS NOT DISTINCT FROM w.cur_cwd AND c.session_id = w.cur_id
+  JOIN res r ON r.pid = c.parent_session
+  WHERE NOT list_contains(w.path, coalesce('c' || r.pcwd, 'n') || chr(1) || r.pid)
+), last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cwd, session_id ORDER BY depth DESC) AS rn FROM walk) WHERE rn = 1
+), ended AS (
+  SELECT l.cwd, l.session_id, l.cur_id AS root_id, l.depth, l.path,
+         c.parent_session IS NOT NULL AND r.pid IS NULL AS dangling,
+         r.pid IS NOT NULL AS cyclic
+  FROM last l
+  JOIN h c ON c.cwd IS NOT DISTINCT FROM l.cur_cwd AND c.session_id = l.cur_id
+  LEFT JOIN res r ON r.pid = c.parent_session
+), passed AS (
+  SELECT node, count(*) AS descendants FROM (SELECT unnest(path[2:]) AS node FROM ended) GROUP BY node
+)
+SELECT e.cwd, e.session_id, e.root_id, CAST(e.depth AS INTEGER) AS depth, e.dangling, e.cyclic,
+       coalesce(p.descendants, 0) AS descendants
+FROM ended e LEFT JOIN passed p ON p.node = coalesce('c' || e.cwd, 'n') || chr(1) || e.session_id
+"""
+
+# Dormancy of every distinct poll: time since the last change of (size, mtime).
+DORMANCY_SQL = """
+WITH p AS (SELECT DISTINCT path, observed_at, size_bytes, mtime_ns FROM artifact_observations),
+c AS (
+  SELECT *, lag(size_bytes) OVER w AS ps, lag(mtime_ns) OVER w AS pm,
+         row_number() OVER w AS rn
+  FROM p WINDOW w AS (PARTITION BY path ORDER BY observed_at)
+), m AS (
+  SELECT *, max(CASE WHEN rn = 1 OR ps <> size_bytes OR pm <> mtime_ns THEN observed_at END)
+              OVER (PARTITION BY path ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS last_change_at
+  FROM c
+)
+SELECT path, observed_at, size_bytes, last_change_at,
+       epoch_us(observed_at) - epoch_us(last_change_at) >= 300000 * 1000 AS dormant
+FROM m
+"""
+
+# Sticky conflict flag of every distinct poll against the shipped offset.
+REGRESSION_SQL = """
+WITH p AS (SELECT DISTINCT path, observed_at, size_bytes FROM artifact_observations),
+g AS (SELECT project_dir, session_id, max(uploaded_offset) AS uploaded_offset FROM ship_progress GROUP BY ALL),
+j AS (
+  SELECT p.*, coalesce(g.uploaded_offset, 0) AS uploaded_offset
+  FROM p LEFT JOIN g ON g.project_dir = string_split(p.path, '/')[-3] AND g.session_id = string_split(p.path, '/')[-2]
+)
+SELECT path, observed_at, size_bytes, uploaded_offset,
+       bool_or(size_bytes < uploaded_offset) OVER (PARTITION BY path ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS conflicted
+FROM j
+"""
+
+# Manifests at prefix/project/session/_manifest.json with their read error.
+_MANIFESTS = """
+WITH k AS (
+  SELECT object_key AS key, parts[2] AS project_dir, parts[3] AS session_id, body
+  FROM (SELECT object_key, body, string_split(object_key, '/') AS parts FROM archive_manifests)
+  WHERE len(parts) = 4 AND parts[1] = 'trajectories' AND parts[4] = '_manifest.json'
+), r AS (
+  SELECT *, CASE WHEN NOT json_valid(body) THEN 'invalid JSON'
+                 WHEN json_type(body) <> 'OBJECT' THEN 'not an object'
+                 WHEN json_extract_string(body, '$.version') IS DISTINCT FROM '1'
+                   THEN 'unsupported version ' || coalesce(json_extract_string(body, '$.version'), 'undefined')
+            END AS error
+  FROM k
+), d AS (
+  SELECT key, project_dir, session_id,
+         from_json(body, '{"writerId":"VARCHAR","watermark":"BIGINT","format":{"kind":"VARCHAR","sessionFormatVersion":"BIGINT"},
+                           "segments":[{"key":"VARCHAR","offsetStart":"BIGINT","offsetEnd":"BIGINT","bytes":"BIGINT"}]}') AS doc
+  FROM r WHERE error IS NULL
+), s AS (
+  SELECT key, project_dir, doc.watermark AS watermark,
+         CAST(generate_subscripts(doc.segments, 1) - 1 AS INTEGER) AS pos, unnest(doc.segments) AS seg
+  FROM d
+), e AS (
+  SELECT key, project_dir, watermark, pos, seg.key AS seg_key, seg.offsetStart AS st, seg.offsetEnd AS en, seg.bytes AS b,
+         lag(seg.offsetEnd, 1, 0) OVER (PARTITION BY key ORDER BY pos) AS expected
+  FROM s
+), fmt AS (
+  SELECT key,
+         CASE WHEN doc.format.kind IS DISTINCT FROM 'jsonl.zstd'
+                THEN 'unsupported format kind ' || coalesce(doc.format.kind, 'undefined')
+              WHEN doc.format.sessionFormatVersion IS DISTINCT FROM 0
+                THEN 'unsupported session format version ' || coalesce(CAST(doc.format.sessionFormatVersion AS VARCHAR), 'undefined')
+         END AS error
+  FROM d
+), first_bad AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos) AS rn FROM e
+    WHERE st IS DISTINCT FROM expected OR b IS DISTINCT FROM en - st
+  ) WHERE rn = 1
+), tiling AS (
+  SELECT d.key,
+         CASE WHEN f.pos IS NOT NULL THEN
+                CASE WHEN f.st IS DISTINCT FROM f.expected
+                       THEN 'segment ' || f.pos || ' starts at ' || coalesce(CAST(f.st AS VARCHAR), 'undefined')
+                            || ', expected ' || coalesce(CAST(f.expected AS VARCHAR), 'undefined')
+                     ELSE 'segment ' || f.pos || ' length mismatch' END
+              WHEN d.doc.watermark IS DISTINCT FROM coalesce(d.doc.segments[-1].offsetEnd, 0)
+                THEN 'watermark ' || coalesce(CAST(d.doc.watermark AS VARCHAR), 'undefined')
+                     || ' does not match end ' || coalesce(CAST(d.doc.segments[-1].offsetEnd AS VARCHAR), '0')
+         END AS error,
+         f.pos AS bad_pos
+  FROM d LEFT JOIN first_bad f ON f.key = d.key
+), objects AS (
+  SELECT e.key, e.pos, e.seg_key, CASE WHEN o.object_key IS NULL THEN 'missing' ELSE 'size' END AS problem,
+         e.b AS listed_bytes, octet_length(o.content) AS stored_bytes
+  FROM e LEFT JOIN stored_objects o ON o.object_key = e.seg_key
+  WHERE o.object_key IS NULL OR octet_length(o.content) IS DISTINCT FROM e.b
+)
+"""
+
+# Format errors of readable manifests: a foreign kind, then a foreign session format version.
+MANIFEST_FORMAT_SQL = _MANIFESTS + "SELECT key, error FROM fmt"
+
+# First tiling fault of every readable manifest, in array order.
+SEGMENT_TILING_SQL = _MANIFESTS + "SELECT key, error, bad_pos FROM tiling"
+
+# Segment entries whose object is missing or of another size.
+SEGMENT_OBJECTS_SQL = _MANIFESTS + "SELECT key, pos, seg_key AS segment_key, problem, listed_bytes, stored_bytes FROM objects"
+
+# Segment objects that no readable manifest lists.
+ORPHAN_OBJECTS_SQL = _MANIFESTS + """
+SELECT object_key, octet_length(content) AS bytes, last_modified FROM stored_objects
+WHERE object_key LIKE '%.jsonl.zstd' AND object_key NOT IN (SELECT seg_key FROM e WHERE seg_key IS NOT NULL)
+"""
+
+# First problem of every manifest: read, format, tiling, then objects.
+ARCHIVE_AUDIT_SQL = _MANIFESTS + """
+, first_obj AS (
+  SELECT key, 'segment ' || pos || ' ' || problem AS error
+  FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos) AS rn FROM objects) WHERE rn = 1
+)
+SELECT r.project_dir, r.session_id,
+       CASE WHEN r.error IS NOT NULL THEN CASE WHEN r.error LIKE 'unsupported version%' THEN 'version' ELSE 'json' END
+            WHEN fmt.error IS NOT NULL THEN CASE WHEN fmt.error LIKE 'unsupported format kind%' THEN 'kind' ELSE 'format' END
+            WHEN tiling.error IS NOT NULL THEN 'tiling'
+            WHEN first_obj.error IS NOT NULL THEN 'objects' END AS "check",
+       coalesce(r.error, fmt.error, tiling.error, first_obj.error) AS error
+FROM r LEFT JOIN fmt ON fmt.key = r.key LEFT JOIN tiling ON tiling.key = r.key LEFT JOIN first_obj ON first_obj.key = r.key
+"""
+
+# Archive footprint per project folder.
+STORAGE_PER_PROJECT_SQL = ARCHIVE_AUDIT_SQL.replace("SELECT r.project_dir, r.session_id,", ", audit AS (SELECT r.key, r.project_dir, r.session_id,", 1) + """
+), listed AS (SELECT key, sum(b) AS listed_bytes FROM e GROUP BY key),
+stored AS (
+  SELECT string_split(object_key, '/')[1] || '/' || string_split(object_key, '/')[2] AS folder, sum(octet_length(content)) AS stored_bytes
+  FROM stored_objects GROUP BY 1
+)
+SELECT a.project_dir, count(*) AS sessions, count(*) FILTER (WHERE a.error IS NOT NULL) AS faulty,
+       coalesce(sum(l.listed_bytes), 0) AS listed_bytes,
+       coalesce(any_value(st.stored_bytes), 0) AS stored_bytes
+FROM audit a LEFT JOIN listed l ON l.key = a.key LEFT JOIN stored st ON st.folder = 'trajectories/' || a.project_dir
+GROUP BY a.project_dir
+"""
+
+# Resume offset per session from progress and readable manifests.
+RECONCILE_WATERMARKS_SQL = _MANIFESTS + """
+, p AS (SELECT project_dir, session_id, any_value(uploaded_offset) AS uploaded_offset, any_value(conflicted) AS conflicted
+        FROM ship_progress GROUP BY ALL),
+m AS (
+  SELECT r.project_dir, r.session_id, r.error, d.doc.watermark AS watermark, d.doc.writerId AS writer_id
+  FROM r LEFT JOIN d ON d.key = r.key
+), j AS (
+  SELECT coalesce(p.project_dir, m.project_dir) AS project_dir, coalesce(p.session_id, m.session_id) AS session_id,
+         p.uploaded_offset, p.conflicted,
+         m.project_dir IS NOT NULL AND m.error IS NULL AS ok, m.watermark, m.writer_id
+  FROM p FULL JOIN m ON p.project_dir = m.project_dir AND p.session_id = m.session_id
+), o AS (
+  SELECT *, CASE WHEN ok THEN coalesce(watermark, 0) ELSE coalesce(uploaded_offset, 0) END AS resume_offset FROM j
+)
+SELECT project_dir, session_id, uploaded_offset, CASE WHEN ok THEN watermark END AS watermark, resume_offset,
+       resume_offset <> coalesce(uploaded_offset, 0) AS changed,
+       CASE WHEN resume_offset <> coalesce(uploaded_offset, 0) THEN false ELSE coalesce(conflicted, false) END AS conflicted,
+       ok AND writer_id IS DISTINCT FROM 'trajlake' AS "foreign"
+FROM o
+"""
+
+# Shipping status over progress rows and local file sizes.
+SHIP_STATUS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM ship_progress),
+a AS (
+  SELECT string_split(path, '/')[-3] AS project_dir, string_split(path, '/')[-2] AS session_id, max(size_bytes) AS size_bytes
+  FROM local_artifacts GROUP BY ALL
+)
+SELECT count(*) AS tracked,
+       count(*) FILTER (WHERE dormant AND NOT conflicted) AS dormant,
+       count(*) FILTER (WHERE conflicted) AS conflicted,
+       coalesce(sum(CASE WHEN NOT conflicted THEN greatest(coalesce(a.size_bytes, 0) - uploaded_offset, 0) END), 0) AS lag_bytes,
+       coalesce(list_sort(list(p.project_dir || '/' || p.session_id) FILTER (WHERE conflicted)), []) AS conflicts
+FROM p LEFT JOIN a ON a.project_dir = p.project_dir AND a.session_id = p.session_id
+"""
