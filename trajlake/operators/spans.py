@@ -334,13 +334,15 @@ class SpanFrames:
         self.results = classify_tool_results(typed)
         self.tools = _tool_spans(steps, self.results)
 
-    def model_context(self) -> DataFrame:
-        """Provider and model in force when each chat span opens."""
-        ctx = self.typed.filter(F.col("type") == CONTEXT).select(
+    def _contexts(self) -> DataFrame:
+        return self.typed.filter(F.col("type") == CONTEXT).select(
             *SESSION_KEY, "seq", F.struct(F.col("seq").alias("context_seq"), "provider", "model").alias("ctx")
         )
+
+    def model_context(self) -> DataFrame:
+        """Provider and model in force when each chat span opens."""
         openers = self.chats.select(*SESSION_KEY, "open_seq")
-        found = asof_last(openers, ctx, SESSION_KEY, "open_seq", "seq", "ctx", "ctx")
+        found = asof_last(openers, self._contexts(), SESSION_KEY, "open_seq", "seq", "ctx", "ctx")
         return found.select(
             *SESSION_KEY, "open_seq",
             F.col("ctx.context_seq").alias("context_seq"),
@@ -348,6 +350,15 @@ class SpanFrames:
             F.col("ctx.model").alias("model"),
         )
 
+    def chats_with_context(self) -> DataFrame:
+        """Chat spans with the provider and model in force when each opened.
+
+        The chat rows ride through the as-of scan themselves, so no join
+        brings the context back to them.
+        """
+        found = asof_last(self.chats, self._contexts(), SESSION_KEY, "open_seq", "seq", "ctx", "_ctx")
+        return found.withColumns({"provider": F.col("_ctx.provider"), "model": F.col("_ctx.model")}).drop("_ctx")
+
 
 def turn_spans(typed: DataFrame) -> DataFrame:
     """One row per turn start: how and when it closed, with its end reason."""
@@ -413,8 +424,7 @@ def session_last_time(log: DataFrame) -> DataFrame:
 
 
 def _all_spans(f: SpanFrames) -> DataFrame:
-    ctx = f.model_context()
-    chats = join_on(f.chats, ctx.select(*SESSION_KEY, "open_seq", "provider", "model"), [*SESSION_KEY, "open_seq"], "left")
+    chats = f.chats_with_context()
     return (
         f.turns.unionByName(chats.drop("implicit", "nte_seq"), allowMissingColumns=True)
         .unionByName(f.tools, allowMissingColumns=True)
@@ -433,24 +443,30 @@ def _with_ids(spans: DataFrame) -> DataFrame:
 
 
 def drain(spans: DataFrame, last_times: DataFrame | None, at_ms: int | None = None) -> DataFrame:
-    """Close every span still open: at ``at_ms``, or at its session's last event time."""
+    """Close every span still open: at ``at_ms``, or at its session's last event time.
+
+    The spans are read once: every row takes its session's last time in one
+    left join (one row per session on the right, so AQE broadcasts it when
+    it is small and otherwise sort-merges with skew splitting), and only
+    open rows change.
+    """
     is_open = F.col("closed_by") == "open"
-    still = spans.filter(is_open)
     if at_ms is None:
-        still = join_on(still, last_times, SESSION_KEY, "left")
+        rows = join_on(spans, last_times.select(*SESSION_KEY, "last_ms"), SESSION_KEY, "left")
         end = F.col("last_ms")
     else:
+        rows = spans
         end = F.lit(at_ms).cast("bigint")
-    drained = still.withColumns(
-        {
-            "end_ms": end,
-            "closed_by": F.lit("drain"),
-            "close_seq": F.lit(None).cast("bigint"),
-            "status_code": F.lit("UNSET"),
-            "status_message": F.lit(None).cast("string"),
-        }
-    ).select(*spans.columns)
-    return spans.filter(~is_open).unionByName(drained)
+    drained = {
+        "end_ms": end,
+        "closed_by": F.lit("drain"),
+        "close_seq": F.lit(None).cast("bigint"),
+        "status_code": F.lit("UNSET"),
+        "status_message": F.lit(None).cast("string"),
+    }
+    return rows.select(
+        *[F.when(is_open, drained[c]).otherwise(F.col(c)).alias(c) if c in drained else F.col(c) for c in spans.columns]
+    )
 
 
 SPAN_INPUT_COLUMNS = [
