@@ -106,3 +106,46 @@ def test_stream_parts_match_batch(spark, raw, in_order, tmp_path):
     for key in [r[0] for r in pick(got) if r[6]][:20]:
         with open(f"{tmp}/store/{key}", "rb") as f1, open(f"{tmp}/bstore/{key}", "rb") as f2:
             assert f1.read() == f2.read(), key
+
+
+def _write_pieces(raw, folder, cuts, first, last):
+    us = F.unix_micros("received_at")
+    bounds = [None, *cuts, None]
+    for i in range(first, last):
+        cond = F.lit(True)
+        if bounds[i] is not None:
+            cond = cond & (us > bounds[i])
+        if bounds[i + 1] is not None:
+            cond = cond & (us <= bounds[i + 1])
+        raw.filter(cond).coalesce(1).write.parquet(f"{folder}/piece-{i:03d}")
+        for name in os.listdir(f"{folder}/piece-{i:03d}"):
+            os.utime(os.path.join(f"{folder}/piece-{i:03d}", name), (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_stream_ingest_restarts_without_duplicates(spark, raw, tmp_path):
+    from trajlake.streaming.ingest import run_event_log
+
+    tmp = str(tmp_path)
+    pieces = 4
+    cuts = raw.agg(F.percentile_approx(F.unix_micros("received_at"), [i / pieces for i in range(1, pieces)], 10000).alias("q")).first()["q"]
+
+    def run():
+        stream = spark.readStream.schema(schemas.AGENT_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/feed/piece-*")
+        run_event_log(stream, f"{tmp}/log", f"{tmp}/quarantine", f"{tmp}/ck", buckets=4).awaitTermination()
+
+    _write_pieces(raw, f"{tmp}/feed", cuts, 0, 2)
+    run()
+    # A restart from the checkpoint picks up only the new files and still drops copies seen before.
+    _write_pieces(raw, f"{tmp}/feed", cuts, 2, pieces)
+    run()
+    log = spark.read.parquet(f"{tmp}/log")
+    cols = ["cwd", "session_id", "seq", "time", "type", "data", "received_at", "valid"]
+    got = [tuple(r) for r in log.select(*cols).collect()]
+    assert len(got) == len({(r[0], r[1], r[2]) for r in got})
+    batch = ingest_event_log(raw)
+    assert set(got) == {tuple(r) for r in batch.select(*cols).collect()}
+    copies = {(r.cwd, r.session_id, r.seq): r.n_copies for r in batch.collect()}
+    for r in log.collect():
+        assert 1 <= r.n_copies <= copies[(r.cwd, r.session_id, r.seq)]
+    quarantined = {(r.cwd, r.session_id, r.seq) for r in spark.read.parquet(f"{tmp}/quarantine").collect()}
+    assert quarantined == {(r.cwd, r.session_id, r.seq) for r in batch.filter(~F.col("valid")).collect()}
