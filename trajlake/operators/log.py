@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from trajlake import SESSION_KEY
 
@@ -21,24 +21,22 @@ def ingest_event_log(raw: DataFrame) -> DataFrame:
     earliest ``received_at`` is kept and ``n_copies`` counts the merged rows.
     ``valid`` is true when ``data`` is a JSON object. Copies received at the
     same instant are ordered valid payload first, then those with a time,
-    so the choice is deterministic. The aggregation is partial on the map side, so repeated
-    deliveries shrink before the shuffle on the event key.
+    so the choice is deterministic.
+
+    This is one shuffle on the event key and one sort of each task's rows. Copies are
+    rare, so a map-side partial aggregation would sort every wide payload
+    row once more before the shuffle for little reduction. The key includes
+    ``seq``, so a session with a large share of all rows still spreads over
+    every task.
     """
     bad = ~is_json_object(F.col("data"))
-    kept = raw.groupBy(*SESSION_KEY, "seq").agg(
-        F.min(F.struct("received_at", bad.alias("bad"), F.col("time").isNull().alias("no_time"), "time", "type", "data")).alias("_k"),
-        F.count(F.lit(1)).alias("n_copies"),
-    )
-    return kept.select(
-        "cwd",
-        "session_id",
-        "seq",
-        F.col("_k.time").alias("time"),
-        F.col("_k.type").alias("type"),
-        F.col("_k.data").alias("data"),
-        F.col("_k.received_at").alias("received_at"),
-        (~F.col("_k.bad")).alias("valid"),
-        "n_copies",
+    event = Window.partitionBy(*SESSION_KEY, "seq")
+    first = event.orderBy("received_at", bad, F.col("time").isNull(), "time", "type", "data")
+    return (
+        raw.withColumn("_rn", F.row_number().over(first))
+        .withColumn("n_copies", F.count(F.lit(1)).over(event))
+        .filter(F.col("_rn") == 1)
+        .select("cwd", "session_id", "seq", "time", "type", "data", "received_at", (~bad).alias("valid"), "n_copies")
     )
 
 
