@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trajlake.operators import manifests as M, observations as O
 from trajlake.sources.tables import read_table
@@ -24,10 +24,11 @@ def select_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Manifests of the sessions tracked in the ship progress table, matched raw or encoded.
 
     The id list is the distinct tracked session ids in byte order, so the
-    selection grows with the tables.
+    selection grows with the tables. The id itself is its list position's
+    sort key, so no global numbering pass gathers the list in one task.
     """
     ids = read_table(spark, tables, "ship_progress").select(F.col("session_id").alias("id")).distinct()
-    ids = ids.withColumn("pos", F.dense_rank().over(Window.orderBy("id")))
+    ids = ids.withColumn("pos", F.col("id"))
     return M.select_sessions(_read(spark, tables), ids)
 
 
