@@ -37,8 +37,9 @@ def pass_once(
     """One tick: poll, ship, commit, advance progress. Returns the segments shipped."""
     now_ms = int(time.time() * 1000) if now_ms is None else now_ms
     polls = scan_artifacts(spark, root).select("path", F.timestamp_millis(F.lit(now_ms)).alias("observed_at"), F.col("size").alias("size_bytes"), "mtime_ns")
-    polls.write.mode("append").parquet(f"{state}/observations")
-    observations = spark.read.schema(schemas.ARTIFACT_OBSERVATIONS).parquet(f"{state}/observations")
+    # Written under the tick, so a tick replayed after a failure rewrites its polls instead of adding them again.
+    polls.write.mode("overwrite").parquet(f"{state}/observations/tick={tick}")
+    observations = spark.read.parquet(f"{state}/observations").select(*[f.name for f in schemas.ARTIFACT_OBSERVATIONS.fields])
     shipped, _, progress = ship_pass(
         read_store_manifests(spark, store, prefix), read_local_artifacts(spark, root), _latest_progress(spark, state),
         observations, store, now_ms, final=final, writer_id=writer_id, prefix=prefix, **params,
