@@ -50,11 +50,18 @@ def pass_once(
     return shipped
 
 
-def start(spark: SparkSession, root: str, store: str, state: str, interval: str = "5 seconds", **params):
-    """Start the timer stream; each micro-batch is one shipping pass."""
+def start(spark: SparkSession, root: str, store: str, state: str, interval: str = "5 seconds", max_ticks: int | None = None, **params):
+    """Start the timer stream; each micro-batch is one shipping pass.
+
+    With ``max_ticks`` only the first that many ticks ship; later ticks do
+    nothing, so the query idles between them and can be stopped between
+    passes before ``final_pass``.
+    """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def run(_df, batch_id):
+        if max_ticks is not None and batch_id >= max_ticks:
+            return
         pass_once(spark, root, store, state, int(batch_id), **params)
 
     return ticks.writeStream.foreachBatch(run).option("checkpointLocation", f"{state}/_checkpoint").trigger(processingTime=interval).start()
