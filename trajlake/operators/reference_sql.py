@@ -332,3 +332,81 @@ SELECT count(*) AS tracked,
        coalesce(list_sort(list(p.project_dir || '/' || p.session_id) FILTER (WHERE conflicted)), []) AS conflicts
 FROM p LEFT JOIN a ON a.project_dir = p.project_dir AND a.session_id = p.session_id
 """
+
+# Known-type events of the log with every payload field the jobs read, the
+# reject reason (invalid data, then the first missing required field) and the
+# UTF-16 length of a chunk's text (astral characters count twice).
+_PAYLOADS = """
+WITH log AS (""" + EVENT_LOG_SQL + """),
+k AS (
+  SELECT * FROM log
+  WHERE type IN ('turn/start', 'request/context', 'step/start', 'assistant/chunk', 'assistant/message',
+                 'step/end', 'tool/call', 'tool/result', 'turn/end')
+), p AS (
+  SELECT cwd, session_id, seq, time, type, valid,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.turn') AS BIGINT) END AS turn,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.step') AS BIGINT) END AS step,
+         CASE WHEN valid THEN json_extract_string(data, '$.provider') END AS provider,
+         CASE WHEN valid THEN json_extract_string(data, '$.model') END AS model,
+         CASE WHEN valid THEN json_extract_string(data, '$.chunk.type') END AS chunk_type,
+         CASE WHEN valid THEN CASE WHEN json_extract_string(data, '$.chunk.type') = 'tool_call'
+                                   THEN json_extract_string(data, '$.chunk.argumentsDelta')
+                                   ELSE json_extract_string(data, '$.chunk.text') END END AS chunk_text,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.usage.inputTokens') AS BIGINT) END AS input_tokens,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.usage.outputTokens') AS BIGINT) END AS output_tokens,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.usage.cacheReadTokens') AS BIGINT) END AS cache_read_tokens,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.usage.cacheWriteTokens') AS BIGINT) END AS cache_write_tokens,
+         CASE WHEN valid THEN json_extract_string(data, '$.callId') END AS call_id,
+         CASE WHEN valid THEN json_extract_string(data, '$.name') END AS tool_name,
+         CASE WHEN valid THEN json_extract_string(data, '$.arguments') END AS arguments,
+         CASE WHEN valid THEN json_extract_string(data, '$.message.content[0].toolCallId') END AS result_call_id,
+         CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.message.content[0].isError') AS BOOLEAN) END AS result_is_error,
+         CASE WHEN valid THEN json_extract_string(data, '$.error.name') END AS error_name,
+         CASE WHEN valid THEN json_extract_string(data, '$.error.code') END AS error_code,
+         CASE WHEN valid THEN json_extract_string(data, '$.reason.kind') END AS reason_kind,
+         coalesce(CASE WHEN valid THEN json_type(data, '$.error') = 'OBJECT' END, false) AS has_error,
+         coalesce(CASE WHEN valid THEN json_type(data, '$.message.content') = 'ARRAY' END, false) AS has_content_field,
+         coalesce(CASE WHEN valid THEN json_array_length(data, '$.message.content') > 0 END, false) AS has_content
+  FROM k
+), r AS (
+  SELECT *,
+         CASE WHEN NOT valid THEN 'invalid data'
+              WHEN type IN ('turn/start', 'turn/end', 'step/start', 'step/end', 'assistant/chunk', 'assistant/message', 'tool/call')
+                   AND turn IS NULL THEN 'missing field: turn'
+              WHEN type IN ('step/start', 'step/end', 'assistant/chunk', 'assistant/message', 'tool/call')
+                   AND step IS NULL THEN 'missing field: step'
+              WHEN type = 'tool/call' AND call_id IS NULL THEN 'missing field: callId'
+              WHEN type = 'tool/call' AND tool_name IS NULL THEN 'missing field: name'
+              WHEN type = 'tool/result' AND NOT has_content_field THEN 'missing field: message.content'
+         END AS reason,
+         CAST(length(chunk_text) + length(regexp_replace(chunk_text, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS BIGINT) AS chunk_units
+  FROM p
+)
+"""
+
+# Known, well-formed events with their typed payload columns.
+TYPED_EVENTS_SQL = _PAYLOADS + """
+SELECT cwd, session_id, seq, time, type, turn, step, provider, model, chunk_type, chunk_units,
+       input_tokens, output_tokens, cache_read_tokens, cache_write_tokens, call_id, tool_name, arguments,
+       result_call_id, result_is_error, error_name, error_code, reason_kind
+FROM r WHERE reason IS NULL
+"""
+
+# Known-type events set aside, with the reason.
+REJECTED_EVENTS_SQL = _PAYLOADS + """
+SELECT cwd, session_id, seq, type, reason FROM r WHERE reason IS NOT NULL
+"""
+
+# Failure flag, status and error type of every tool result with content.
+TOOL_RESULTS_SQL = _PAYLOADS + """
+, c AS (
+  SELECT *, has_error OR coalesce(result_is_error, false) AS failed
+  FROM r WHERE reason IS NULL AND type = 'tool/result' AND has_content
+)
+SELECT cwd, session_id, seq, result_call_id AS call_id, failed,
+       CASE WHEN failed THEN 'ERROR' ELSE 'UNSET' END AS status_code,
+       CASE WHEN has_error THEN coalesce(error_name, 'undefined') || ': ' || coalesce(error_code, 'undefined')
+            WHEN failed THEN 'tool result isError' END AS status_message,
+       CASE WHEN failed THEN coalesce(error_name, 'ToolError') END AS error_type
+FROM c
+"""
