@@ -410,3 +410,164 @@ SELECT cwd, session_id, seq, result_call_id AS call_id, failed,
        CASE WHEN failed THEN coalesce(error_name, 'ToolError') END AS error_type
 FROM c
 """
+
+# Typed rows, and for every row of a turn the next turn/end of that turn (nte).
+_TURN_ROWS = _PAYLOADS + """
+, typed AS (SELECT * FROM r WHERE reason IS NULL),
+tr0 AS (
+  SELECT *, first(CASE WHEN type = 'turn/end' THEN {'seq': seq, 'time': time} END IGNORE NULLS) OVER (
+              PARTITION BY cwd, session_id, turn ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nte
+  FROM typed
+  WHERE type IN ('turn/start', 'turn/end', 'step/start', 'assistant/chunk', 'assistant/message', 'step/end', 'tool/call')
+), tr AS (SELECT *, nte.seq AS nte_seq, nte.time AS nte_ms FROM tr0),
+steps AS (
+  SELECT *, type = 'step/start' OR (type IN ('assistant/chunk', 'assistant/message')
+                                    AND (prev_type IS NULL OR prev_type = 'step/end')) AS is_open
+  FROM (
+    SELECT *, lag(type) OVER (PARTITION BY cwd, session_id, turn, nte_seq, step ORDER BY seq) AS prev_type
+    FROM tr WHERE type IN ('step/start', 'assistant/chunk', 'assistant/message', 'step/end')
+  )
+), chats AS (
+  SELECT cwd, session_id, turn, step, seq AS open_seq,
+         coalesce(nc.seq, nte_seq) AS close_seq, time AS start_ms,
+         CASE WHEN nc IS NOT NULL THEN nc.time ELSE nte_ms END AS end_ms,
+         CASE WHEN nc IS NOT NULL THEN CASE WHEN nc.is_end THEN 'own_end' ELSE 'superseded' END
+              WHEN nte_seq IS NOT NULL THEN 'turn_end' ELSE 'open' END AS closed_by,
+         type <> 'step/start' AS implicit
+  FROM (
+    SELECT *, first(CASE WHEN is_open OR type = 'step/end' THEN {'seq': seq, 'time': time, 'is_end': type = 'step/end'} END IGNORE NULLS)
+                OVER (PARTITION BY cwd, session_id, turn, nte_seq, step ORDER BY seq
+                      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nc
+    FROM steps
+  ) WHERE is_open
+), chat_rows AS (
+  SELECT *, max(CASE WHEN is_open THEN seq END) OVER (PARTITION BY cwd, session_id, turn, nte_seq, step ORDER BY seq
+                                                      ROWS UNBOUNDED PRECEDING) AS open_seq
+  FROM steps
+), results AS (
+  SELECT cwd, session_id, seq, time, result_call_id AS call_id,
+         CASE WHEN has_error OR coalesce(result_is_error, false) THEN 'ERROR' ELSE 'UNSET' END AS status_code,
+         CASE WHEN has_error THEN coalesce(error_name, 'undefined') || ': ' || coalesce(error_code, 'undefined')
+              WHEN coalesce(result_is_error, false) THEN 'tool result isError' END AS status_message,
+         CASE WHEN has_error OR coalesce(result_is_error, false) THEN coalesce(error_name, 'ToolError') END AS error_type
+  FROM typed WHERE type = 'tool/result' AND has_content AND result_call_id IS NOT NULL
+), calls AS (SELECT * FROM tr WHERE type = 'tool/call'),
+long_args AS (
+  SELECT cwd, session_id, seq, string_split(arguments, '') AS chars FROM calls
+  WHERE length(arguments) + length(regexp_replace(arguments, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) > 8192
+), cut_args AS (
+  SELECT cwd, session_id, seq, string_agg(ch, '' ORDER BY i) AS arguments
+  FROM (
+    SELECT *, sum(CASE WHEN unicode(ch) > 65535 THEN 2 ELSE 1 END) OVER (PARTITION BY cwd, session_id, seq ORDER BY i) AS units
+    FROM (SELECT cwd, session_id, seq, unnest(chars) AS ch, generate_subscripts(chars, 1) AS i FROM long_args)
+  ) WHERE units <= 8192 GROUP BY cwd, session_id, seq
+), u AS (
+  SELECT c.cwd, c.session_id, c.call_id, c.tool_name, c.turn, c.step, c.seq, c.time, c.nte_seq, c.nte_ms,
+         coalesce(a.arguments, CASE WHEN l.seq IS NOT NULL THEN '' ELSE c.arguments END) AS arguments, 'call' AS kind,
+         NULL AS r_status, NULL AS r_message, NULL AS r_error
+  FROM calls c
+  LEFT JOIN cut_args a ON a.cwd IS NOT DISTINCT FROM c.cwd AND a.session_id = c.session_id AND a.seq = c.seq
+  LEFT JOIN long_args l ON l.cwd IS NOT DISTINCT FROM c.cwd AND l.session_id = c.session_id AND l.seq = c.seq
+  UNION ALL
+  SELECT cwd, session_id, call_id, NULL, NULL, NULL, seq, time, NULL, NULL, NULL, 'result', status_code, status_message, error_type
+  FROM results
+), tools AS (
+  SELECT cwd, session_id, call_id, tool_name, turn, step, seq AS open_seq,
+         CASE WHEN first_close THEN nx.seq ELSE nte_seq END AS close_seq, time AS start_ms,
+         CASE WHEN first_close THEN nx.time ELSE nte_ms END AS end_ms,
+         CASE WHEN first_close THEN CASE WHEN nx.kind = 'result' THEN 'own_end' ELSE 'superseded' END
+              WHEN nte_seq IS NOT NULL THEN 'turn_end' ELSE 'open' END AS closed_by,
+         CASE WHEN first_close AND nx.kind = 'result' THEN nx.s WHEN NOT first_close AND nte_seq IS NOT NULL THEN 'ERROR' ELSE 'UNSET' END AS status_code,
+         CASE WHEN first_close AND nx.kind = 'result' THEN nx.m WHEN NOT first_close AND nte_seq IS NOT NULL THEN 'turn ended before tool/result' END AS status_message,
+         CASE WHEN first_close AND nx.kind = 'result' THEN nx.e END AS error_type,
+         arguments
+  FROM (
+    SELECT *, coalesce(nx IS NOT NULL AND (nte_seq IS NULL OR nx.seq < nte_seq), false) AS first_close
+    FROM (
+      SELECT *, lead({'kind': kind, 'seq': seq, 'time': time, 's': r_status, 'm': r_message, 'e': r_error})
+                  OVER (PARTITION BY cwd, session_id, call_id ORDER BY seq) AS nx
+      FROM u
+    ) WHERE kind = 'call'
+  )
+)
+"""
+
+# Turn spans: each start closed by the next start or end of its (session, turn).
+TURN_SPANS_SQL = _TURN_ROWS + """
+SELECT cwd, session_id, turn, seq AS open_seq, CASE WHEN nt IS NOT NULL THEN ns END AS close_seq,
+       time AS start_ms, ntime AS end_ms,
+       CASE WHEN nt = 'turn/end' THEN 'own_end' WHEN nt = 'turn/start' THEN 'superseded' ELSE 'open' END AS closed_by,
+       CASE WHEN nt = 'turn/end' THEN nr END AS end_reason, 'UNSET' AS status_code
+FROM (
+  SELECT *, lead(type) OVER w AS nt, lead(seq) OVER w AS ns, lead(time) OVER w AS ntime, lead(reason_kind) OVER w AS nr
+  FROM typed WHERE type IN ('turn/start', 'turn/end')
+  WINDOW w AS (PARTITION BY cwd, session_id, turn ORDER BY seq)
+) WHERE type = 'turn/start'
+"""
+
+# Chat spans: openers of each (session, turn, nte, step) group and what closes them.
+CHAT_SPANS_SQL = _TURN_ROWS + """
+SELECT cwd, session_id, turn, step, open_seq, close_seq, start_ms, end_ms, closed_by, implicit FROM chats
+"""
+
+# Tool spans: each call closed by the next result or call with its id, or its turn's end.
+TOOL_SPANS_SQL = _TURN_ROWS + """
+SELECT cwd, session_id, call_id, tool_name, turn, step, open_seq, close_seq, start_ms, end_ms, closed_by,
+       status_code, status_message, error_type, arguments
+FROM tools
+"""
+
+# Chunk count and UTF-16 totals per chat span, reported only when its own end closed it.
+CHUNK_TOTALS_SQL = _TURN_ROWS + """
+, agg AS (
+  SELECT cwd, session_id, open_seq,
+         count(*) FILTER (WHERE type = 'assistant/chunk') AS chunks,
+         coalesce(sum(chunk_units) FILTER (WHERE type = 'assistant/chunk' AND chunk_type = 'text'), 0) AS text_units,
+         coalesce(sum(chunk_units) FILTER (WHERE type = 'assistant/chunk' AND chunk_type = 'reasoning'), 0) AS reasoning_units,
+         coalesce(sum(chunk_units) FILTER (WHERE type = 'assistant/chunk' AND chunk_type = 'tool_call'), 0) AS tool_call_delta_units
+  FROM chat_rows WHERE open_seq IS NOT NULL GROUP BY ALL
+)
+SELECT c.cwd, c.session_id, c.open_seq,
+       CASE WHEN c.closed_by = 'own_end' THEN coalesce(a.chunks, 0) END AS chunks,
+       CASE WHEN c.closed_by = 'own_end' THEN coalesce(a.text_units, 0) END AS text_units,
+       CASE WHEN c.closed_by = 'own_end' THEN coalesce(a.reasoning_units, 0) END AS reasoning_units,
+       CASE WHEN c.closed_by = 'own_end' THEN coalesce(a.tool_call_delta_units, 0) END AS tool_call_delta_units
+FROM chats c LEFT JOIN agg a ON a.cwd IS NOT DISTINCT FROM c.cwd AND a.session_id = c.session_id AND a.open_seq = c.open_seq
+"""
+
+# Last reported value of each usage field per chat span.
+STEP_USAGE_SQL = _TURN_ROWS + """
+, m AS (SELECT * FROM chat_rows WHERE type = 'assistant/message' AND open_seq IS NOT NULL),
+agg AS (
+  SELECT cwd, session_id, open_seq,
+         arg_max(input_tokens, seq) FILTER (WHERE input_tokens IS NOT NULL) AS input_tokens,
+         arg_max(output_tokens, seq) FILTER (WHERE output_tokens IS NOT NULL) AS output_tokens,
+         arg_max(cache_read_tokens, seq) FILTER (WHERE cache_read_tokens IS NOT NULL) AS cache_read_tokens,
+         arg_max(cache_write_tokens, seq) FILTER (WHERE cache_write_tokens IS NOT NULL) AS cache_write_tokens
+  FROM m GROUP BY ALL
+)
+SELECT c.cwd, c.session_id, c.open_seq, a.input_tokens, a.output_tokens, a.cache_read_tokens, a.cache_write_tokens
+FROM chats c LEFT JOIN agg a ON a.cwd IS NOT DISTINCT FROM c.cwd AND a.session_id = c.session_id AND a.open_seq = c.open_seq
+"""
+
+# The latest model context strictly before each chat span opens.
+STEP_MODEL_CONTEXT_SQL = _TURN_ROWS + """
+, u2 AS (
+  SELECT cwd, session_id, open_seq AS o, 1 AS src, NULL AS ctx FROM chats
+  UNION ALL
+  SELECT cwd, session_id, seq, 0, {'seq': seq, 'provider': provider, 'model': model} FROM typed WHERE type = 'request/context'
+), f AS (
+  SELECT *, last(ctx IGNORE NULLS) OVER (PARTITION BY cwd, session_id ORDER BY o, src ROWS UNBOUNDED PRECEDING) AS cur FROM u2
+)
+SELECT cwd, session_id, o AS open_seq, cur.seq AS context_seq, cur.provider AS provider, cur.model AS model
+FROM f WHERE src = 1
+"""
+
+# Chat and tool spans that their turn's end closed.
+DANGLING_CLOSURES_SQL = _TURN_ROWS + """
+SELECT cwd, session_id, 'chat' AS name, open_seq, turn, close_seq AS closing_seq, 'UNSET' AS status_code, NULL AS status_message
+FROM chats WHERE closed_by = 'turn_end'
+UNION ALL
+SELECT cwd, session_id, 'execute_tool', open_seq, turn, close_seq, status_code, status_message
+FROM tools WHERE closed_by = 'turn_end'
+"""
