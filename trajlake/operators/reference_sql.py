@@ -571,3 +571,261 @@ UNION ALL
 SELECT cwd, session_id, 'execute_tool', open_seq, turn, close_seq, status_code, status_message
 FROM tools WHERE closed_by = 'turn_end'
 """
+
+# Turn spans, parents (the latest span of the right kind open when a span
+# opens), and the full drained span table with its digest ids.
+_SPANS = _TURN_ROWS + """
+, turns AS (
+  SELECT cwd, session_id, turn, seq AS open_seq, CASE WHEN nt IS NOT NULL THEN ns END AS close_seq,
+         time AS start_ms, ntime AS end_ms,
+         CASE WHEN nt = 'turn/end' THEN 'own_end' WHEN nt = 'turn/start' THEN 'superseded' ELSE 'open' END AS closed_by,
+         CASE WHEN nt = 'turn/end' THEN nr END AS end_reason
+  FROM (
+    SELECT *, lead(type) OVER w AS nt, lead(seq) OVER w AS ns, lead(time) OVER w AS ntime, lead(reason_kind) OVER w AS nr
+    FROM typed WHERE type IN ('turn/start', 'turn/end')
+    WINDOW w AS (PARTITION BY cwd, session_id, turn ORDER BY seq)
+  ) WHERE type = 'turn/start'
+), chat_par AS (
+  SELECT c.cwd, c.session_id, c.open_seq, max(t.open_seq) AS turn_parent
+  FROM chats c JOIN turns t
+    ON t.cwd IS NOT DISTINCT FROM c.cwd AND t.session_id = c.session_id AND t.turn = c.turn
+   AND t.open_seq < c.open_seq AND (t.close_seq IS NULL OR t.close_seq > c.open_seq)
+  GROUP BY ALL
+), tool_chat AS (
+  SELECT o.cwd, o.session_id, o.open_seq, max(c.open_seq) AS chat_parent
+  FROM tools o JOIN chats c
+    ON c.cwd IS NOT DISTINCT FROM o.cwd AND c.session_id = o.session_id AND c.turn = o.turn AND c.step = o.step
+   AND c.open_seq < o.open_seq AND (c.close_seq IS NULL OR c.close_seq > o.open_seq)
+  GROUP BY ALL
+), tool_turn AS (
+  SELECT o.cwd, o.session_id, o.open_seq, max(t.open_seq) AS turn_parent
+  FROM tools o JOIN turns t
+    ON t.cwd IS NOT DISTINCT FROM o.cwd AND t.session_id = o.session_id AND t.turn = o.turn
+   AND t.open_seq < o.open_seq AND (t.close_seq IS NULL OR t.close_seq > o.open_seq)
+  GROUP BY ALL
+), parents AS (
+  SELECT c.cwd, c.session_id, 'chat' AS name, c.open_seq,
+         CASE WHEN p.turn_parent IS NOT NULL THEN 'gen_ai.turn' END AS parent_name, p.turn_parent AS parent_open_seq,
+         CASE WHEN p.turn_parent IS NOT NULL THEN 'gen_ai.turn' ELSE 'chat' END AS root_name,
+         coalesce(p.turn_parent, c.open_seq) AS root_open_seq
+  FROM chats c LEFT JOIN chat_par p ON p.cwd IS NOT DISTINCT FROM c.cwd AND p.session_id = c.session_id AND p.open_seq = c.open_seq
+  UNION ALL
+  SELECT o.cwd, o.session_id, 'execute_tool', o.open_seq,
+         CASE WHEN tc.chat_parent IS NOT NULL THEN 'chat' WHEN tt.turn_parent IS NOT NULL THEN 'gen_ai.turn' END,
+         coalesce(tc.chat_parent, tt.turn_parent),
+         CASE WHEN tc.chat_parent IS NOT NULL THEN CASE WHEN cp.turn_parent IS NOT NULL THEN 'gen_ai.turn' ELSE 'chat' END
+              WHEN tt.turn_parent IS NOT NULL THEN 'gen_ai.turn' ELSE 'execute_tool' END,
+         CASE WHEN tc.chat_parent IS NOT NULL THEN coalesce(cp.turn_parent, tc.chat_parent)
+              WHEN tt.turn_parent IS NOT NULL THEN tt.turn_parent ELSE o.open_seq END
+  FROM tools o
+  LEFT JOIN tool_chat tc ON tc.cwd IS NOT DISTINCT FROM o.cwd AND tc.session_id = o.session_id AND tc.open_seq = o.open_seq
+  LEFT JOIN chat_par cp ON cp.cwd IS NOT DISTINCT FROM o.cwd AND cp.session_id = o.session_id AND cp.open_seq = tc.chat_parent
+  LEFT JOIN tool_turn tt ON tt.cwd IS NOT DISTINCT FROM o.cwd AND tt.session_id = o.session_id AND tt.open_seq = o.open_seq
+), ctx AS (
+  SELECT cwd, session_id, o AS open_seq, cur.provider AS provider, cur.model AS model
+  FROM (
+    SELECT *, last(ctx IGNORE NULLS) OVER (PARTITION BY cwd, session_id ORDER BY o, src ROWS UNBOUNDED PRECEDING) AS cur
+    FROM (
+      SELECT cwd, session_id, open_seq AS o, 1 AS src, NULL AS ctx FROM chats
+      UNION ALL
+      SELECT cwd, session_id, seq, 0, {'seq': seq, 'provider': provider, 'model': model} FROM typed WHERE type = 'request/context'
+    )
+  ) WHERE src = 1
+), usage AS (
+  SELECT cwd, session_id, open_seq,
+         arg_max(input_tokens, seq) FILTER (WHERE input_tokens IS NOT NULL) AS input_tokens,
+         arg_max(output_tokens, seq) FILTER (WHERE output_tokens IS NOT NULL) AS output_tokens,
+         arg_max(cache_read_tokens, seq) FILTER (WHERE cache_read_tokens IS NOT NULL) AS cache_read_tokens,
+         arg_max(cache_write_tokens, seq) FILTER (WHERE cache_write_tokens IS NOT NULL) AS cache_write_tokens,
+         count(*) FILTER (WHERE type = 'assistant/chunk') AS chunks,
+         coalesce(sum(chunk_units) FILTER (WHERE type = 'assistant/chunk' AND chunk_type = 'text'), 0) AS text_units,
+         coalesce(sum(chunk_units) FILTER (WHERE type = 'assistant/chunk' AND chunk_type = 'reasoning'), 0) AS reasoning_units,
+         coalesce(sum(chunk_units) FILTER (WHERE type = 'assistant/chunk' AND chunk_type = 'tool_call'), 0) AS tool_call_delta_units
+  FROM chat_rows WHERE open_seq IS NOT NULL GROUP BY ALL
+), sp0 AS (
+  SELECT cwd, session_id, 'gen_ai.turn' AS name, open_seq, close_seq, start_ms, end_ms, closed_by,
+         'UNSET' AS status_code, CAST(NULL AS VARCHAR) AS status_message, turn, CAST(NULL AS BIGINT) AS step, end_reason,
+         CAST(NULL AS VARCHAR) AS provider, CAST(NULL AS VARCHAR) AS model,
+         CAST(NULL AS BIGINT) AS input_tokens, CAST(NULL AS BIGINT) AS output_tokens,
+         CAST(NULL AS BIGINT) AS cache_read_tokens, CAST(NULL AS BIGINT) AS cache_write_tokens,
+         CAST(NULL AS BIGINT) AS chunks, CAST(NULL AS BIGINT) AS text_units, CAST(NULL AS BIGINT) AS reasoning_units,
+         CAST(NULL AS BIGINT) AS tool_call_delta_units, CAST(NULL AS VARCHAR) AS tool_name, CAST(NULL AS VARCHAR) AS call_id,
+         CAST(NULL AS VARCHAR) AS tool_arguments, CAST(NULL AS VARCHAR) AS error_type,
+         CAST(NULL AS VARCHAR) AS parent_name, CAST(NULL AS BIGINT) AS parent_open_seq,
+         'gen_ai.turn' AS root_name, open_seq AS root_open_seq
+  FROM turns
+  UNION ALL
+  SELECT c.cwd, c.session_id, 'chat', c.open_seq, c.close_seq, c.start_ms, c.end_ms, c.closed_by, 'UNSET', NULL, c.turn, c.step, NULL,
+         x.provider, x.model, u.input_tokens, u.output_tokens, u.cache_read_tokens, u.cache_write_tokens,
+         CASE WHEN c.closed_by = 'own_end' THEN coalesce(u.chunks, 0) END,
+         CASE WHEN c.closed_by = 'own_end' THEN coalesce(u.text_units, 0) END,
+         CASE WHEN c.closed_by = 'own_end' THEN coalesce(u.reasoning_units, 0) END,
+         CASE WHEN c.closed_by = 'own_end' THEN coalesce(u.tool_call_delta_units, 0) END,
+         NULL, NULL, NULL, NULL, p.parent_name, p.parent_open_seq, p.root_name, p.root_open_seq
+  FROM chats c
+  LEFT JOIN ctx x ON x.cwd IS NOT DISTINCT FROM c.cwd AND x.session_id = c.session_id AND x.open_seq = c.open_seq
+  LEFT JOIN usage u ON u.cwd IS NOT DISTINCT FROM c.cwd AND u.session_id = c.session_id AND u.open_seq = c.open_seq
+  LEFT JOIN parents p ON p.name = 'chat' AND p.cwd IS NOT DISTINCT FROM c.cwd AND p.session_id = c.session_id AND p.open_seq = c.open_seq
+  UNION ALL
+  SELECT o.cwd, o.session_id, 'execute_tool', o.open_seq, o.close_seq, o.start_ms, o.end_ms, o.closed_by, o.status_code, o.status_message,
+         o.turn, o.step, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+         o.tool_name, o.call_id, o.arguments, o.error_type, p.parent_name, p.parent_open_seq, p.root_name, p.root_open_seq
+  FROM tools o
+  LEFT JOIN parents p ON p.name = 'execute_tool' AND p.cwd IS NOT DISTINCT FROM o.cwd AND p.session_id = o.session_id AND p.open_seq = o.open_seq
+), last_t AS (SELECT cwd, session_id, max(time) AS last_ms FROM log GROUP BY ALL),
+sp AS (
+  SELECT s.* REPLACE (
+           CASE WHEN s.closed_by = 'open' THEN NULL ELSE s.close_seq END AS close_seq,
+           CASE WHEN s.closed_by = 'open' THEN l.last_ms ELSE s.end_ms END AS end_ms,
+           CASE WHEN s.closed_by = 'open' THEN 'drain' ELSE s.closed_by END AS closed_by,
+           CASE WHEN s.closed_by = 'open' THEN 'UNSET' ELSE s.status_code END AS status_code,
+           CASE WHEN s.closed_by = 'open' THEN NULL ELSE s.status_message END AS status_message)
+  FROM sp0 s LEFT JOIN last_t l ON l.cwd IS NOT DISTINCT FROM s.cwd AND l.session_id = s.session_id
+  WHERE s.closed_by <> 'superseded'
+), spans AS (
+  SELECT cwd, session_id, name, open_seq, close_seq, start_ms, end_ms, closed_by, status_code, status_message, turn, step,
+         end_reason, provider, model, input_tokens, output_tokens, cache_read_tokens, cache_write_tokens, chunks, text_units,
+         reasoning_units, tool_call_delta_units, tool_name, call_id, tool_arguments, error_type, parent_name, parent_open_seq,
+         substring(sha256(concat_ws(chr(1), coalesce('c' || cwd, 'n'), session_id, name, CAST(open_seq AS VARCHAR))), 1, 16) AS span_id,
+         substring(sha256('trace' || chr(1) || concat_ws(chr(1), coalesce('c' || cwd, 'n'), session_id, root_name,
+                                                       CAST(root_open_seq AS VARCHAR))), 1, 32) AS trace_id,
+         CASE WHEN parent_open_seq IS NOT NULL THEN
+           substring(sha256(concat_ws(chr(1), coalesce('c' || cwd, 'n'), session_id, parent_name, CAST(parent_open_seq AS VARCHAR))), 1, 16)
+         END AS parent_span_id
+  FROM sp
+), hdr AS (""" + CANONICAL_HEADERS_SQL + """)
+"""
+
+# Parent and trace root of every chat and tool span, superseded ones included.
+SPAN_PARENTS_SQL = _SPANS + "SELECT cwd, session_id, name, open_seq, parent_name, parent_open_seq, root_name, root_open_seq FROM parents"
+
+# The full span table: superseded spans left out, open ones drained at the session's last time.
+SPAN_TABLE_SQL = _SPANS + "SELECT * FROM spans"
+
+# Output tokens of chat spans per conversation (the session id alone).
+TOKENS_PER_CONVERSATION_SQL = _SPANS + """
+SELECT session_id AS conversation_id, sum(coalesce(output_tokens, 0)) AS output_tokens, count(*) AS n_chats
+FROM spans WHERE name = 'chat' GROUP BY session_id
+"""
+
+# Per-session counts, tokens and time range, with header fields.
+SESSION_SUMMARY_SQL = _SPANS + """
+SELECT s.cwd, s.session_id,
+       count(*) FILTER (WHERE name = 'gen_ai.turn') AS turns,
+       count(*) FILTER (WHERE name = 'gen_ai.turn' AND end_reason = 'aborted') AS aborted_turns,
+       count(*) FILTER (WHERE name = 'chat') AS chats,
+       count(*) FILTER (WHERE name = 'execute_tool') AS tools,
+       count(*) FILTER (WHERE name = 'execute_tool' AND status_code = 'ERROR') AS failed_tools,
+       sum(coalesce(input_tokens, 0)) AS input_tokens, sum(coalesce(output_tokens, 0)) AS output_tokens,
+       least(min(start_ms), min(end_ms)) AS first_ms, greatest(max(start_ms), max(end_ms)) AS last_ms,
+       any_value(h.origin) AS origin, any_value(h.agent_preset) AS agent_preset
+FROM spans s LEFT JOIN hdr h ON h.cwd IS NOT DISTINCT FROM s.cwd AND h.session_id = s.session_id
+GROUP BY s.cwd, s.session_id
+"""
+
+# Calls, answers, failures and unanswered calls per tool name.
+TOOL_USAGE_STATS_SQL = _SPANS + """
+SELECT tool_name, count(*) AS calls,
+       count(*) FILTER (WHERE closed_by = 'own_end') AS answered,
+       count(*) FILTER (WHERE closed_by = 'own_end' AND status_code = 'ERROR') AS failed,
+       count(*) FILTER (WHERE closed_by = 'turn_end') AS unanswered,
+       count(*) FILTER (WHERE closed_by = 'drain') AS open_or_drained,
+       CASE WHEN count(*) FILTER (WHERE closed_by = 'own_end') > 0
+            THEN CAST(count(*) FILTER (WHERE closed_by = 'own_end' AND status_code = 'ERROR') AS DOUBLE)
+                 / count(*) FILTER (WHERE closed_by = 'own_end') END AS failure_rate
+FROM spans WHERE name = 'execute_tool' GROUP BY tool_name
+"""
+
+# Daily chats and token sums per provider and model (UTC day of the span start).
+TOKEN_USAGE_DAILY_SQL = _SPANS + """
+SELECT DATE '1970-01-01' + CAST(floor(start_ms / 86400000) AS INTEGER) AS day, provider, model, count(*) AS chats,
+       sum(coalesce(input_tokens, 0)) AS input_tokens, sum(coalesce(output_tokens, 0)) AS output_tokens,
+       sum(coalesce(cache_read_tokens, 0)) AS cache_read_tokens, sum(coalesce(cache_write_tokens, 0)) AS cache_write_tokens
+FROM spans WHERE name = 'chat' AND start_ms IS NOT NULL GROUP BY ALL
+"""
+
+# Turn outcomes per agent preset and origin.
+TURN_OUTCOMES_SQL = _SPANS + """
+SELECT h.agent_preset, h.origin,
+       CASE WHEN s.closed_by = 'own_end' THEN s.end_reason WHEN s.closed_by = 'drain' THEN 'drained' END AS outcome,
+       count(*) AS turns
+FROM spans s LEFT JOIN hdr h ON h.cwd IS NOT DISTINCT FROM s.cwd AND h.session_id = s.session_id
+WHERE s.name = 'gen_ai.turn' GROUP BY ALL
+"""
+
+# The five most called tools per project folder (cwd).
+TOP_TOOLS_SQL = _SPANS + """
+SELECT cwd, tool_name, calls, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY cwd ORDER BY calls DESC, tool_name) AS rank
+  FROM (SELECT cwd, tool_name, count(*) AS calls FROM spans WHERE name = 'execute_tool' GROUP BY ALL)
+) WHERE rank <= 5
+"""
+
+# The 100 longest completed turns with the chat and tool spans under them.
+LONGEST_TURNS_SQL = _SPANS + """
+, kids AS (
+  SELECT cwd, session_id, trace_id, count(*) FILTER (WHERE name = 'chat') AS steps,
+         count(*) FILTER (WHERE name = 'execute_tool') AS tools
+  FROM spans WHERE name <> 'gen_ai.turn' GROUP BY ALL
+), top AS (
+  SELECT cwd, session_id, turn, open_seq, trace_id, end_ms - start_ms AS duration_ms FROM spans
+  WHERE name = 'gen_ai.turn' AND closed_by = 'own_end' AND start_ms IS NOT NULL AND end_ms IS NOT NULL
+  ORDER BY duration_ms DESC, cwd NULLS FIRST, session_id NULLS FIRST, open_seq NULLS FIRST LIMIT 100
+)
+SELECT t.cwd, t.session_id, t.turn, t.open_seq, t.duration_ms, coalesce(k.steps, 0) AS steps, coalesce(k.tools, 0) AS tools
+FROM top t LEFT JOIN kids k ON k.cwd IS NOT DISTINCT FROM t.cwd AND k.session_id = t.session_id AND k.trace_id = t.trace_id
+"""
+
+# Share of input tokens read from cache per provider and model.
+CACHE_HIT_RATIO_SQL = _SPANS + """
+SELECT provider, model, sum(coalesce(input_tokens, 0)) AS input_tokens, sum(coalesce(cache_read_tokens, 0)) AS cache_read_tokens,
+       CASE WHEN sum(coalesce(input_tokens, 0)) + sum(coalesce(cache_read_tokens, 0)) <> 0
+            THEN CAST(sum(coalesce(cache_read_tokens, 0)) AS DOUBLE)
+                 / (sum(coalesce(input_tokens, 0)) + sum(coalesce(cache_read_tokens, 0))) END AS ratio
+FROM spans WHERE name = 'chat' GROUP BY ALL
+"""
+
+# Consecutive tool pairs within a turn.
+TOOL_TRANSITIONS_SQL = _SPANS + """
+SELECT tool_name AS from_tool, to_tool, count(*) AS n FROM (
+  SELECT tool_name, lead(tool_name) OVER w AS to_tool, lead(open_seq) OVER w AS next_seq
+  FROM spans WHERE name = 'execute_tool'
+  WINDOW w AS (PARTITION BY cwd, session_id, turn ORDER BY open_seq)
+) WHERE next_seq IS NOT NULL GROUP BY ALL
+"""
+
+# One-hour tumbling windows of chat tokens by span start.
+HOURLY_TOKENS_SQL = _SPANS + """
+SELECT to_timestamp(CAST(floor(start_ms / 3600000) AS BIGINT) * 3600) AS window_start, count(*) AS chats,
+       sum(coalesce(input_tokens, 0)) AS input_tokens, sum(coalesce(output_tokens, 0)) AS output_tokens,
+       count(DISTINCT {'cwd': cwd, 'session_id': session_id}) AS sessions
+FROM spans WHERE name = 'chat' AND start_ms IS NOT NULL GROUP BY ALL
+"""
+
+# Failed tool spans per tool, error type and message.
+TOOL_ERRORS_SQL = _SPANS + """
+SELECT tool_name, error_type, status_message, count(*) AS failures,
+       count(DISTINCT {'cwd': cwd, 'session_id': session_id}) AS sessions
+FROM spans WHERE name = 'execute_tool' AND status_code = 'ERROR' GROUP BY ALL
+"""
+
+# Sessions live and spans open at 2026-03-15T00:00:00Z.
+LIVE_SPAN_STATUS_SQL = _SPANS + """
+, open_now AS (
+  SELECT name FROM sp0
+  WHERE closed_by <> 'superseded' AND start_ms <= 1773532800000 AND (end_ms IS NULL OR end_ms > 1773532800000)
+)
+SELECT (SELECT count(*) FROM (SELECT DISTINCT cwd, session_id FROM log WHERE time <= 1773532800000)) AS live_sessions,
+       (SELECT count(*) FROM open_now) AS open_spans,
+       (SELECT count(*) FROM open_now WHERE name = 'gen_ai.turn') AS open_turns,
+       (SELECT count(*) FROM open_now WHERE name = 'chat') AS open_chats,
+       (SELECT count(*) FROM open_now WHERE name = 'execute_tool') AS open_tools
+"""
+
+# Spans still open at the end of their session's log, closed at its last event time.
+DRAIN_OPEN_SPANS_SQL = _SPANS + """
+SELECT s.cwd, s.session_id, s.name, s.open_seq, l.last_ms AS end_ms, 'drain' AS closed_by, 'UNSET' AS status_code,
+       CAST(CASE s.name WHEN 'execute_tool' THEN 1 WHEN 'chat' THEN 2 ELSE 3 END AS INTEGER) AS drain_order
+FROM sp0 s LEFT JOIN last_t l ON l.cwd IS NOT DISTINCT FROM s.cwd AND l.session_id = s.session_id
+WHERE s.closed_by = 'open'
+"""
