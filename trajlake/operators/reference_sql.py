@@ -829,3 +829,52 @@ SELECT s.cwd, s.session_id, s.name, s.open_seq, l.last_ms AS end_ms, 'drain' AS
 FROM sp0 s LEFT JOIN last_t l ON l.cwd IS NOT DISTINCT FROM s.cwd AND l.session_id = s.session_id
 WHERE s.closed_by = 'open'
 """
+
+
+def _escaped(expr: str) -> str:
+    """SQL that escapes ``expr`` per UTF-16 code unit: A-Z a-z 0-9 . _ - pass, others become ~XXXX."""
+    return f"""array_to_string(list_transform(string_split({expr}, ''), lambda ch:
+      CASE WHEN ch = '' THEN ''
+           WHEN regexp_matches(ch, '^[A-Za-z0-9._-]$') THEN ch
+           WHEN unicode(ch) <= 65535 THEN '~' || printf('%04X', unicode(ch))
+           ELSE '~' || printf('%04X', 55296 + ((unicode(ch) - 65536) >> 10))
+                || '~' || printf('%04X', 56320 + ((unicode(ch) - 65536) & 1023)) END), '')"""
+
+
+# Project folder, encoded id and object keys of every canonical header.
+ARCHIVE_KEYS_SQL = """
+WITH h AS (""" + CANONICAL_HEADERS_SQL + """),
+k AS (
+  SELECT cwd, session_id,
+         CASE WHEN cwd = '' THEN 'empty cwd' WHEN session_id IN ('.', '..') THEN 'unsafe id' END AS error,
+         CASE WHEN cwd IS NULL THEN '_no-cwd'
+              ELSE '--' || substring(coalesce(nullif(regexp_replace(""" + _escaped("regexp_replace(cwd, '[/\\\\:]+', '-', 'g')") + """, '^-+', ''), ''), 'root'), 1, 251) || '--'
+         END AS project,
+         """ + _escaped("session_id") + """ AS encoded
+  FROM h
+)
+SELECT cwd, session_id,
+       CASE WHEN error IS NULL THEN project END AS project_dir,
+       CASE WHEN error IS NULL THEN encoded END AS encoded_id,
+       CASE WHEN error IS NULL THEN 'trajectories/' || project || '/' || encoded || '/_manifest.json' END AS manifest_key,
+       CASE WHEN error IS NULL THEN project || '/' || encoded END AS artifact_dir,
+       error
+FROM k
+"""
+
+# Manifests whose session folder equals a tracked session id, raw or encoded; the smallest matching id.
+SELECT_SESSIONS_SQL = _MANIFESTS + """
+, ids AS (SELECT DISTINCT session_id AS id FROM ship_progress),
+forms AS (SELECT id, id AS form FROM ids UNION SELECT id, """ + _escaped("id") + """ FROM ids)
+SELECT k.key, k.project_dir, k.session_id, min(f.id) AS matched_id
+FROM k JOIN forms f ON f.form = k.session_id
+GROUP BY ALL
+"""
+
+# Session ids used under more than one cwd, with their event counts.
+SESSION_ID_COLLISIONS_SQL = """
+WITH per AS (SELECT DISTINCT cwd, session_id, seq FROM agent_events),
+s AS (SELECT cwd, session_id, count(*) AS events FROM per GROUP BY ALL)
+SELECT session_id, count(*) AS n_cwds, sum(events) AS events, list_sort(list(cwd), 'ASC', 'NULLS FIRST') AS cwds
+FROM s GROUP BY session_id HAVING count(*) > 1
+"""
