@@ -878,3 +878,78 @@ s AS (SELECT cwd, session_id, count(*) AS events FROM per GROUP BY ALL)
 SELECT session_id, count(*) AS n_cwds, sum(events) AS events, list_sort(list(cwd), 'ASC', 'NULLS FIRST') AS cwds
 FROM s GROUP BY session_id HAVING count(*) > 1
 """
+
+# One JSONL body per part of at most 100 events: header line, event lines in seq order, newline.
+RENDER_PARTS_SQL = """
+WITH log AS (""" + EVENT_LOG_SQL + """),
+h AS (""" + CANONICAL_HEADERS_SQL + """),
+n AS (SELECT *, (row_number() OVER (PARTITION BY cwd, session_id ORDER BY seq) - 1) // 100 AS part_no FROM log),
+l AS (
+  SELECT *, '{"type":' || to_json(type) || ',"seq":' || seq || coalesce(',"time":' || time, '')
+            || CASE WHEN data IS NULL THEN '' WHEN valid THEN ',"data":' || data ELSE ',"data":' || to_json(data) END
+            || '}' AS line
+  FROM n
+), p AS (
+  SELECT l.cwd, l.session_id, min(seq) AS seq_start, max(seq) AS seq_end, count(*) + 1 AS n_lines,
+         any_value(h.header_line) || chr(10) || string_agg(line, chr(10) ORDER BY seq) || chr(10) AS body
+  FROM l JOIN h ON h.cwd IS NOT DISTINCT FROM l.cwd AND h.session_id = l.session_id
+  GROUP BY l.cwd, l.session_id, part_no
+)
+SELECT *, CAST(length(body) + length(regexp_replace(body, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')) AS BIGINT) AS body_units FROM p
+"""
+
+# Audit errors and each valid manifest's remote log: its segment objects concatenated in array order.
+_REMOTE_LOGS = _MANIFESTS + """
+, first_obj AS (
+  SELECT key, 'segment ' || pos || ' ' || problem AS error
+  FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos) AS rn FROM objects) WHERE rn = 1
+), audit AS (
+  SELECT r.key, r.project_dir, r.session_id, coalesce(r.error, fmt.error, tiling.error, first_obj.error) AS error
+  FROM r LEFT JOIN fmt ON fmt.key = r.key LEFT JOIN tiling ON tiling.key = r.key LEFT JOIN first_obj ON first_obj.key = r.key
+), remote AS (
+  SELECT a.key, coalesce(unhex(string_agg(hex(o.content), '' ORDER BY e.pos)), unhex('')) AS bytes
+  FROM audit a LEFT JOIN e ON e.key = a.key LEFT JOIN stored_objects o ON o.object_key = e.seg_key
+  WHERE a.error IS NULL GROUP BY a.key
+), plan AS (
+  SELECT a.project_dir, a.session_id,
+         CASE WHEN a.error IS NOT NULL THEN 'error'
+              WHEN d.doc.watermark = 0 THEN 'skipped'
+              WHEN l.content IS NULL THEN 'restored'
+              WHEN l.content = rm.bytes THEN 'skipped'
+              WHEN octet_length(l.content) < octet_length(rm.bytes) AND starts_with(hex(rm.bytes), hex(l.content)) THEN 'appended'
+              ELSE 'conflict' END AS status,
+         CASE WHEN a.error IS NOT NULL OR d.doc.watermark = 0 THEN 0
+              WHEN l.content IS NULL OR l.content = rm.bytes THEN octet_length(rm.bytes)
+              WHEN octet_length(l.content) < octet_length(rm.bytes) AND starts_with(hex(rm.bytes), hex(l.content))
+                THEN octet_length(rm.bytes) - octet_length(l.content)
+              ELSE 0 END AS bytes,
+         CASE WHEN a.error IS NOT NULL THEN a.error
+              WHEN d.doc.watermark = 0 THEN 'nothing shipped yet'
+              WHEN l.content IS NULL THEN NULL
+              WHEN l.content = rm.bytes THEN 'already in sync'
+              WHEN octet_length(l.content) < octet_length(rm.bytes) AND starts_with(hex(rm.bytes), hex(l.content)) THEN NULL
+              ELSE 'local copy diverged' END AS reason
+  FROM audit a
+  LEFT JOIN d ON d.key = a.key
+  LEFT JOIN remote rm ON rm.key = a.key
+  LEFT JOIN local_artifacts l ON l.path = '/var/lib/agent/sessions/' || a.project_dir || '/' || a.session_id || '/session.jsonl.zstd'
+)
+"""
+
+# Length and digest of every valid manifest's remote log.
+ASSEMBLE_ARTIFACTS_SQL = _REMOTE_LOGS + """
+SELECT a.project_dir, a.session_id, octet_length(rm.bytes) AS length, sha256(rm.bytes) AS sha256
+FROM audit a JOIN remote rm ON rm.key = a.key
+"""
+
+# Dry-run restore decision of every manifest against the local logs under /var/lib/agent/sessions.
+PLAN_RESTORE_SQL = _REMOTE_LOGS + "SELECT project_dir, session_id, status, bytes, reason FROM plan"
+
+# Counts of the dry-run decisions and whether the run is ok.
+RESTORE_SUMMARY_SQL = _REMOTE_LOGS + """
+SELECT count(*) FILTER (WHERE status = 'restored') AS restored, count(*) FILTER (WHERE status = 'appended') AS appended,
+       count(*) FILTER (WHERE status = 'skipped') AS skipped, count(*) FILTER (WHERE status = 'conflict') AS conflict,
+       count(*) FILTER (WHERE status = 'error') AS error, count(*) AS total,
+       count(*) FILTER (WHERE status IN ('conflict', 'error')) = 0 AND count(*) > 0 AS ok
+FROM plan
+"""
