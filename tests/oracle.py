@@ -30,6 +30,8 @@ def norm(v):
         return float(v)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, bytearray):

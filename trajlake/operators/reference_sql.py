@@ -953,3 +953,21 @@ SELECT count(*) FILTER (WHERE status = 'restored') AS restored, count(*) FILTER
        count(*) FILTER (WHERE status IN ('conflict', 'error')) = 0 AND count(*) > 0 AS ok
 FROM plan
 """
+
+# Every manifest at prefix/project/session/_manifest.json, parsed; unreadable ones keep only their error.
+READ_MANIFESTS_SQL = _MANIFESTS + """
+, full_doc AS (
+  SELECT key, from_json(body, '{"version":"BIGINT","writerId":"VARCHAR","watermark":"BIGINT","updatedAt":"VARCHAR",
+                               "format":{"kind":"VARCHAR","sessionFormatVersion":"BIGINT"},
+                               "segments":[{"key":"VARCHAR","offsetStart":"BIGINT","offsetEnd":"BIGINT","bytes":"BIGINT","uploadedAt":"VARCHAR"}]}') AS doc
+  FROM r WHERE error IS NULL
+)
+SELECT r.key, r.project_dir, r.session_id, CAST(f.doc.version AS INTEGER) AS version, f.doc.format.kind AS kind,
+       CAST(f.doc.format.sessionFormatVersion AS INTEGER) AS session_format_version, f.doc.writerId AS writer_id,
+       f.doc.watermark AS watermark,
+       CASE WHEN r.error IS NULL THEN coalesce(list_transform(f.doc.segments, lambda s: {'key': s.key, 'offset_start': s.offsetStart,
+                                   'offset_end': s.offsetEnd, 'bytes': s.bytes,
+                                   'uploaded_at': TRY_CAST(s.uploadedAt AS TIMESTAMPTZ)}), []) END AS segments,
+       TRY_CAST(f.doc.updatedAt AS TIMESTAMPTZ) AS updated_at, r.error
+FROM r LEFT JOIN full_doc f ON f.key = r.key
+"""
