@@ -149,3 +149,17 @@ def test_stream_ingest_restarts_without_duplicates(spark, raw, tmp_path):
         assert 1 <= r.n_copies <= copies[(r.cwd, r.session_id, r.seq)]
     quarantined = {(r.cwd, r.session_id, r.seq) for r in spark.read.parquet(f"{tmp}/quarantine").collect()}
     assert quarantined == {(r.cwd, r.session_id, r.seq) for r in batch.filter(~F.col("valid")).collect()}
+
+
+def test_stream_hourly_tokens_match_batch(spark, raw, in_order, tmp_path):
+    from trajlake.operators.reports import hourly_token_usage
+    from trajlake.streaming.hourly import current_hourly, run_hourly_tokens
+
+    tmp = str(tmp_path)
+    keys = spark.createDataFrame(sorted(in_order, key=repr), "cwd string, session_id string")
+    subset = raw.join(keys, (raw["cwd"].eqNullSafe(keys["cwd"])) & (raw["session_id"] == keys["session_id"]), "left_semi")
+    stream = replay(spark, f"{tmp}/feed", subset, 3)
+    run_hourly_tokens(SS.stream_spans(stream), f"{tmp}/hourly", f"{tmp}/ck").awaitTermination()
+    got = {tuple(r) for r in current_hourly(spark, f"{tmp}/hourly").collect()}
+    want = {tuple(r) for r in hourly_token_usage(build_span_table(ingest_event_log(subset))).collect()}
+    assert got == want and got

@@ -181,10 +181,15 @@ def tool_call_transitions(spans: DataFrame) -> DataFrame:
     )
 
 
+def hour_window_start(ms) -> F.Column:
+    """Start of the UTC hour holding an epoch-millisecond instant, as a timestamp."""
+    return F.timestamp_seconds((F.floor(ms / F.lit(MS_PER_HOUR)) * 3600).cast("bigint"))
+
+
 def hourly_token_usage(spans: DataFrame) -> DataFrame:
     """Tumbling one-hour windows of chat tokens by span start."""
     chats = spans.filter((F.col("name") == CHAT_SPAN) & F.col("start_ms").isNotNull())
-    hour = F.timestamp_seconds((F.floor(F.col("start_ms") / F.lit(MS_PER_HOUR)) * 3600).cast("bigint"))
+    hour = hour_window_start(F.col("start_ms"))
     return chats.groupBy(hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("chats"),
         F.sum(_zero("input_tokens")).cast("bigint").alias("input_tokens"),

@@ -1,0 +1,66 @@
+"""Hourly token windows maintained from a stream of closed spans.
+
+Chat spans arrive when they close, possibly long after the hour they started
+in, so an event-time watermark would drop them. Instead every micro-batch
+writes its partial result under its batch id: per hour the chat count and
+token sums, and the distinct sessions seen in that hour. The current table
+re-aggregates those partials (sums add up, sessions are counted distinct
+across batches), so it equals the batch report once the stream has caught
+up. A replayed batch overwrites its own folder, so nothing counts twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from trajlake import SESSION_KEY
+from trajlake.operators.reports import hour_window_start
+from trajlake.operators.spans import CHAT_SPAN
+
+
+def write_partials(table_path: str):
+    """The ``foreachBatch`` step: one micro-batch's hourly sums and hour sessions."""
+
+    def run(spans: DataFrame, batch_id: int):
+        chats = (
+            spans.filter((F.col("name") == CHAT_SPAN) & F.col("start_ms").isNotNull())
+            .select(*SESSION_KEY, hour_window_start(F.col("start_ms")).alias("window_start"), "input_tokens", "output_tokens")
+            .persist()
+        )
+        chats.groupBy("window_start").agg(
+            F.count(F.lit(1)).alias("chats"),
+            F.sum(F.coalesce("input_tokens", F.lit(0))).cast("bigint").alias("input_tokens"),
+            F.sum(F.coalesce("output_tokens", F.lit(0))).cast("bigint").alias("output_tokens"),
+        ).write.mode("overwrite").parquet(f"{table_path}/sums/batch_id={batch_id}")
+        chats.select("window_start", *SESSION_KEY).distinct().write.mode("overwrite").parquet(
+            f"{table_path}/sessions/batch_id={batch_id}"
+        )
+        chats.unpersist()
+
+    return run
+
+
+def run_hourly_tokens(span_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """Start maintaining hourly token partials from a stream of closed spans."""
+    w = span_stream.writeStream.foreachBatch(write_partials(table_path)).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+    return w.start()
+
+
+def current_hourly(spark: SparkSession, table_path: str) -> DataFrame:
+    """The hourly token table as of the last completed micro-batch."""
+    sums = spark.read.parquet(f"{table_path}/sums").groupBy("window_start").agg(
+        F.sum("chats").cast("bigint").alias("chats"),
+        F.sum("input_tokens").cast("bigint").alias("input_tokens"),
+        F.sum("output_tokens").cast("bigint").alias("output_tokens"),
+    )
+    sessions = (
+        spark.read.parquet(f"{table_path}/sessions")
+        .select("window_start", *SESSION_KEY)
+        .distinct()
+        .groupBy("window_start")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    return sums.join(sessions, "window_start", "left").select(
+        "window_start", "chats", "input_tokens", "output_tokens", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions")
+    )
