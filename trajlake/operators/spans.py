@@ -558,3 +558,31 @@ def tokens_per_conversation(spans: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("output_tokens").desc(), F.col("conversation_id").asc())
     )
+
+
+def _as_reported(spans: DataFrame, name: str) -> DataFrame:
+    is_open = F.col("closed_by") == "open"
+    return (
+        spans.filter(F.col("closed_by") != "superseded")
+        .withColumn("name", F.lit(name))
+        .withColumn("closed_by", F.when(is_open, F.lit("drain")).otherwise(F.col("closed_by")))
+    )
+
+
+def chat_spans_for_reports(log: DataFrame, context: bool = False) -> DataFrame:
+    """Chat spans as the span table holds them, for reports that read nothing else.
+
+    Token reports read tokens, start times and the model, none of which a
+    drain changes, so they skip the span table's drain join, id digests and
+    checkpoints and read one lazily built frame. Superseded spans are left
+    out and spans still open are labelled ``drain``; their ``end_ms`` stays
+    null. With ``context`` the provider and model are attached.
+    """
+    f = SpanFrames(span_input(log).filter(F.col("keep")))
+    return _as_reported(f.chats_with_context() if context else f.chats, CHAT_SPAN)
+
+
+def tool_spans_for_reports(log: DataFrame) -> DataFrame:
+    """Tool spans as the span table holds them (see ``chat_spans_for_reports``)."""
+    f = SpanFrames(span_input(log).filter(F.col("keep")))
+    return _as_reported(f.tools, TOOL_SPAN)

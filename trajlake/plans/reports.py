@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trajlake.operators import headers as H, reports as R
-from trajlake.operators.spans import build_span_table
+from trajlake.operators.spans import build_span_table, chat_spans_for_reports, tool_spans_for_reports
 from trajlake.plans.common import load_log
 from trajlake.sources.tables import read_table
 
@@ -14,6 +14,14 @@ def _spans(spark: SparkSession, tables: str) -> DataFrame:
     return build_span_table(load_log(spark, tables))
 
 
+def _chats(spark: SparkSession, tables: str, context: bool = False) -> DataFrame:
+    return chat_spans_for_reports(load_log(spark, tables), context)
+
+
+def _tools(spark: SparkSession, tables: str) -> DataFrame:
+    return tool_spans_for_reports(load_log(spark, tables))
+
+
 def _canonical(spark: SparkSession, tables: str) -> DataFrame:
     return H.canonical_session_headers(read_table(spark, tables, "session_headers"))
 
@@ -23,11 +31,11 @@ def session_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tool_usage_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return R.tool_usage_stats(_spans(spark, tables))
+    return R.tool_usage_stats(_tools(spark, tables))
 
 
 def token_usage_by_model_daily(spark: SparkSession, tables: str) -> DataFrame:
-    return R.token_usage_by_model_daily(_spans(spark, tables))
+    return R.token_usage_by_model_daily(_chats(spark, tables, context=True))
 
 
 def turn_outcomes_by_preset(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,11 +43,11 @@ def turn_outcomes_by_preset(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def tool_latency_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    return R.tool_latency_percentiles(_spans(spark, tables))
+    return R.tool_latency_percentiles(_tools(spark, tables))
 
 
 def top_tools_per_project(spark: SparkSession, tables: str) -> DataFrame:
-    return R.top_tools_per_project(_spans(spark, tables))
+    return R.top_tools_per_project(_tools(spark, tables))
 
 
 def longest_turns(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,19 +55,19 @@ def longest_turns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cache_hit_ratio_by_model(spark: SparkSession, tables: str) -> DataFrame:
-    return R.cache_hit_ratio_by_model(_spans(spark, tables))
+    return R.cache_hit_ratio_by_model(_chats(spark, tables, context=True))
 
 
 def tool_call_transitions(spark: SparkSession, tables: str) -> DataFrame:
-    return R.tool_call_transitions(_spans(spark, tables))
+    return R.tool_call_transitions(_tools(spark, tables))
 
 
 def hourly_token_usage(spark: SparkSession, tables: str) -> DataFrame:
-    return R.hourly_token_usage(_spans(spark, tables))
+    return R.hourly_token_usage(_chats(spark, tables))
 
 
 def tool_error_breakdown(spark: SparkSession, tables: str) -> DataFrame:
-    return R.tool_error_breakdown(_spans(spark, tables))
+    return R.tool_error_breakdown(_tools(spark, tables))
 
 
 def approx_daily_active_sessions(spark: SparkSession, tables: str) -> DataFrame:

@@ -76,7 +76,7 @@ def build_span_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def tokens_per_conversation(spark: SparkSession, tables: str) -> DataFrame:
     """Output tokens per conversation, largest first."""
-    return S.tokens_per_conversation(S.build_span_table(load_log(spark, tables)))
+    return S.tokens_per_conversation(S.chat_spans_for_reports(load_log(spark, tables)))
 
 
 def live_span_status(spark: SparkSession, tables: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
