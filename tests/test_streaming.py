@@ -163,3 +163,34 @@ def test_stream_hourly_tokens_match_batch(spark, raw, in_order, tmp_path):
     got = {tuple(r) for r in current_hourly(spark, f"{tmp}/hourly").collect()}
     want = {tuple(r) for r in hourly_token_usage(build_span_table(ingest_event_log(subset))).collect()}
     assert got == want and got
+
+
+def test_stream_spans_drain_after_idle_timeout(spark, tmp_path):
+    import datetime as dt
+    import time
+
+    tmp = str(tmp_path)
+    at = dt.datetime(2026, 3, 2, 9, 0, 0)
+    # A made-up session that opens a turn, a step and a tool call and then goes quiet.
+    rows = [
+        ("idle", "/w", 1, 1000, "turn/start", '{"turn":1}', at),
+        ("idle", "/w", 2, 1010, "step/start", '{"turn":1,"step":1}', at),
+        ("idle", "/w", 3, 1020, "tool/call", '{"turn":1,"step":1,"callId":"c1","name":"grep","arguments":"{}"}', at),
+    ]
+    spark.createDataFrame(rows, schemas.AGENT_EVENTS).coalesce(1).write.parquet(f"{tmp}/feed/piece-000")
+    stream = spark.readStream.schema(schemas.AGENT_EVENTS).parquet(f"{tmp}/feed/piece-*")
+    q = SS.run_span_table(stream, f"{tmp}/spans", f"{tmp}/ck", idle_timeout_ms=1000, available_now=False)
+    got = []
+    deadline = time.time() + 120
+    try:
+        while time.time() < deadline and len(got) < 3:
+            time.sleep(2)
+            if os.path.exists(f"{tmp}/spans"):
+                got = spark.read.schema(SS.STREAM_SPAN_SCHEMA).parquet(f"{tmp}/spans").collect()
+    finally:
+        q.stop()
+    assert sorted((r.name, r.open_seq, r.closed_by, r.end_ms, r.status_code) for r in got) == [
+        ("chat", 2, "drain", 1020, "UNSET"),
+        ("execute_tool", 3, "drain", 1020, "UNSET"),
+        ("gen_ai.turn", 1, "drain", 1020, "UNSET"),
+    ]
