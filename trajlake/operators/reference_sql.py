@@ -971,3 +971,62 @@ SELECT r.key, r.project_dir, r.session_id, CAST(f.doc.version AS INTEGER) AS ver
        TRY_CAST(f.doc.updatedAt AS TIMESTAMPTZ) AS updated_at, r.error
 FROM r LEFT JOIN full_doc f ON f.key = r.key
 """
+
+# Parts of at most 100 events of every log session with their object keys, header line and the
+# reason a part cannot be archived (no header, empty cwd, unsafe id).
+_PART_PLAN = """
+WITH log AS (""" + EVENT_LOG_SQL + """),
+h AS (""" + CANONICAL_HEADERS_SQL + """),
+sess AS (SELECT DISTINCT cwd, session_id FROM log),
+k AS (
+  SELECT cwd, session_id,
+         CASE WHEN cwd = '' THEN 'empty cwd' WHEN session_id IN ('.', '..') THEN 'unsafe id' END AS key_error,
+         CASE WHEN cwd IS NULL THEN '_no-cwd'
+              ELSE '--' || substring(coalesce(nullif(regexp_replace(""" + _escaped("regexp_replace(cwd, '[/\\\\:]+', '-', 'g')") + """, '^-+', ''), ''), 'root'), 1, 251) || '--'
+         END AS project,
+         """ + _escaped("session_id") + """ AS encoded
+  FROM sess
+), n AS (SELECT *, (row_number() OVER (PARTITION BY cwd, session_id ORDER BY seq) - 1) // 100 AS part_no FROM log),
+l AS (
+  SELECT *, '{"type":' || to_json(type) || ',"seq":' || seq || coalesce(',"time":' || time, '')
+            || CASE WHEN data IS NULL THEN '' WHEN valid THEN ',"data":' || data ELSE ',"data":' || to_json(data) END
+            || '}' AS line
+  FROM n
+), p AS (
+  SELECT cwd, session_id, part_no, min(seq) AS seq_start, max(seq) AS seq_end, count(*) AS n_events,
+         string_agg(line, chr(10) ORDER BY seq) AS events_text
+  FROM l GROUP BY ALL
+), plan AS (
+  SELECT concat_ws('/', 'trajectories', CASE WHEN k.key_error IS NULL THEN k.project END,
+                   CASE WHEN k.key_error IS NULL THEN k.encoded END, p.seq_start || '-' || p.seq_end || '.jsonl') AS key,
+         p.cwd, p.session_id, p.seq_start, p.seq_end, p.n_events,
+         coalesce(h.header_line || chr(10), '') || p.events_text || chr(10) AS body,
+         CASE WHEN h.session_id IS NULL THEN 'no header' ELSE k.key_error END AS error
+  FROM p
+  JOIN k ON k.cwd IS NOT DISTINCT FROM p.cwd AND k.session_id = p.session_id
+  LEFT JOIN h ON h.cwd IS NOT DISTINCT FROM p.cwd AND h.session_id = p.session_id
+), receipts AS (
+  SELECT key, cwd, session_id, seq_start, seq_end, n_events, error IS NULL AS ok, error FROM plan
+)
+"""
+
+# One receipt per part of the archive run into a working store.
+ARCHIVE_PARTS_SQL = _PART_PLAN + "SELECT * FROM receipts"
+
+# Receipts of putting every archivable part's body at its key.
+WRITE_PARTS_SQL = _PART_PLAN + "SELECT key, CAST(strlen(body) AS BIGINT) AS bytes, true AS ok, CAST(NULL AS VARCHAR) AS error FROM plan WHERE error IS NULL"
+
+# Status of the part archive: parts and events put or refused, events beyond 10000 per session,
+# sessions, and the last key put and last error by key order.
+PUSH_STATUS_SQL = _PART_PLAN + """
+, dropped AS (SELECT coalesce(sum(greatest(count_star - 10000, 0)), 0) AS d
+              FROM (SELECT cwd, session_id, count(*) AS count_star FROM log GROUP BY ALL))
+SELECT count(*) FILTER (WHERE ok) AS uploaded_parts, count(*) FILTER (WHERE NOT ok) AS failed_parts,
+       coalesce(sum(n_events) FILTER (WHERE ok), 0) AS uploaded_events,
+       coalesce(sum(n_events) FILTER (WHERE NOT ok), 0) AS failed_events,
+       CAST(any_value(dropped.d) AS BIGINT) AS dropped_events, CAST(0 AS BIGINT) AS buffered_events,
+       count(DISTINCT {'cwd': cwd, 'session_id': session_id}) AS sessions,
+       max(key) FILTER (WHERE ok) AS last_uploaded_key,
+       arg_max(error, key) FILTER (WHERE NOT ok) AS last_error
+FROM receipts, dropped
+"""
