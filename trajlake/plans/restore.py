@@ -43,8 +43,14 @@ def plan_segments(
     spark: SparkSession, tables: str, now_ms: int = DEFAULT_NOW_MS, segment_bytes: int = FR.SEGMENT_BYTES,
     max_delay_ms: int = FR.MAX_DELAY_MS, dormant_after_ms: int = O.DORMANT_AFTER_MS, final: bool = False,
 ) -> DataFrame:
-    """Segments each session would ship now, and which are due."""
-    resume = resume_points(spark, tables)
+    """Segments each session would ship now, and which are due.
+
+    The resume points (one row per session) feed both the frame index and
+    the pending times, so they are materialised once.
+    """
+    from trajlake.session import cut_lineage
+
+    resume = cut_lineage(resume_points(spark, tables))
     frames = FR.artifact_frames(read_table(spark, tables, "local_artifacts"), resume)
     obs = read_table(spark, tables, "artifact_observations")
     pending = FR.pending_since(obs, resume)
