@@ -12,7 +12,7 @@ WITH t AS (
   SELECT *, CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END AS is_obj
   FROM agent_events
 )
-SELECT cwd, session_id, seq, time, type, data, received_at, coalesce(is_obj, false) AS valid, n_copies
+SELECT cwd, session_id, seq, time, type, data, timezone('UTC', received_at) AS received_at, coalesce(is_obj, false) AS valid, n_copies
 FROM (
   SELECT *, row_number() OVER (PARTITION BY cwd, session_id, seq
                                ORDER BY received_at, coalesce(is_obj, false) DESC, time IS NULL, time, type, data) AS rn,
@@ -78,7 +78,7 @@ WITH r AS (
 ), f AS (
   SELECT cwd, session_id, seq, min(received_at) AS first_at FROM agent_events GROUP BY cwd, session_id, seq
 )
-SELECT s.cwd, s.session_id, s.seq, s.received_at,
+SELECT s.cwd, s.session_id, s.seq, timezone('UTC', s.received_at) AS received_at,
        CASE WHEN s.copy > 1 THEN 'duplicate' ELSE 'out_of_order' END AS kind,
        s.max_seen_seq,
        CAST(floor((epoch_us(s.received_at) - epoch_us(f.first_at)) / 1000) AS BIGINT) AS delay_ms
@@ -174,7 +174,7 @@ c AS (
               OVER (PARTITION BY path ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS last_change_at
   FROM c
 )
-SELECT path, observed_at, size_bytes, last_change_at,
+SELECT path, timezone('UTC', observed_at) AS observed_at, size_bytes, timezone('UTC', last_change_at) AS last_change_at,
        epoch_us(observed_at) - epoch_us(last_change_at) >= 300000 * 1000 AS dormant
 FROM m
 """
@@ -187,7 +187,7 @@ j AS (
   SELECT p.*, coalesce(g.uploaded_offset, 0) AS uploaded_offset
   FROM p LEFT JOIN g ON g.project_dir = string_split(p.path, '/')[-3] AND g.session_id = string_split(p.path, '/')[-2]
 )
-SELECT path, observed_at, size_bytes, uploaded_offset,
+SELECT path, timezone('UTC', observed_at) AS observed_at, size_bytes, uploaded_offset,
        bool_or(size_bytes < uploaded_offset) OVER (PARTITION BY path ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS conflicted
 FROM j
 """
@@ -263,7 +263,7 @@ SEGMENT_OBJECTS_SQL = _MANIFESTS + "SELECT key, pos, seg_key AS segment_key, pro
 
 # Segment objects that no readable manifest lists.
 ORPHAN_OBJECTS_SQL = _MANIFESTS + """
-SELECT object_key, octet_length(content) AS bytes, last_modified FROM stored_objects
+SELECT object_key, octet_length(content) AS bytes, timezone('UTC', last_modified) AS last_modified FROM stored_objects
 WHERE object_key LIKE '%.jsonl.zstd' AND object_key NOT IN (SELECT seg_key FROM e WHERE seg_key IS NOT NULL)
 """
 
@@ -796,7 +796,7 @@ SELECT tool_name AS from_tool, to_tool, count(*) AS n FROM (
 
 # One-hour tumbling windows of chat tokens by span start.
 HOURLY_TOKENS_SQL = _SPANS + """
-SELECT to_timestamp(CAST(floor(start_ms / 3600000) AS BIGINT) * 3600) AS window_start, count(*) AS chats,
+SELECT timezone('UTC', to_timestamp(CAST(floor(start_ms / 3600000) AS BIGINT) * 3600)) AS window_start, count(*) AS chats,
        sum(coalesce(input_tokens, 0)) AS input_tokens, sum(coalesce(output_tokens, 0)) AS output_tokens,
        count(DISTINCT {'cwd': cwd, 'session_id': session_id}) AS sessions
 FROM spans WHERE name = 'chat' AND start_ms IS NOT NULL GROUP BY ALL
