@@ -33,43 +33,53 @@ def select_sessions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_manifest_format(spark: SparkSession, tables: str) -> DataFrame:
+    """Readable manifests with a foreign format kind, then those with a foreign session format version."""
     return M.check_manifest_format(_read(spark, tables))
 
 
 def check_segment_tiling(spark: SparkSession, tables: str) -> DataFrame:
+    """First tiling fault of each readable manifest's segment list, walked in array order."""
     return M.check_segment_tiling(_read(spark, tables))
 
 
 def verify_segment_objects(spark: SparkSession, tables: str) -> DataFrame:
+    """Segment entries whose stored object is missing or has another size than listed."""
     return M.verify_segment_objects(_read(spark, tables), read_table(spark, tables, "stored_objects"))
 
 
 def audit_archive_integrity(spark: SparkSession, tables: str) -> DataFrame:
+    """First problem of every manifest: JSON, version, kind, format, tiling, then objects."""
     a = M.audit_archive_integrity(_read(spark, tables), read_table(spark, tables, "stored_objects"))
     return a.select("project_dir", "session_id", "check", "error")
 
 
 def reconcile_watermarks(spark: SparkSession, tables: str, writer_id: str = DEFAULT_WRITER_ID) -> DataFrame:
+    """Resume offset of every session: a readable manifest's watermark wins over local progress."""
     return M.reconcile_watermarks(read_table(spark, tables, "ship_progress"), _read(spark, tables), writer_id)
 
 
 def orphan_segment_objects(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored segment objects that no readable manifest lists, for storage cleanup."""
     return M.orphan_segment_objects(read_table(spark, tables, "stored_objects"), _read(spark, tables))
 
 
 def storage_per_project(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive footprint per project folder: sessions, faulty manifests, listed and stored bytes."""
     m = _read(spark, tables)
     stored = read_table(spark, tables, "stored_objects")
     return M.storage_per_project(m, stored, M.audit_archive_integrity(m, stored))
 
 
 def ship_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Shipping status in one row: tracked, dormant and conflicted sessions and the lag in bytes."""
     return M.ship_status(read_table(spark, tables, "ship_progress"), read_table(spark, tables, "local_artifacts"))
 
 
 def detect_dormancy(spark: SparkSession, tables: str, dormant_after_ms: int = O.DORMANT_AFTER_MS) -> DataFrame:
+    """Dormant flag of every distinct poll of a local log, unchanged size and mtime for the threshold."""
     return O.detect_dormancy(read_table(spark, tables, "artifact_observations"), dormant_after_ms)
 
 
 def detect_regression(spark: SparkSession, tables: str) -> DataFrame:
+    """Sticky conflict flag of every distinct poll: the log shrank below its shipped offset."""
     return O.detect_regression(read_table(spark, tables, "artifact_observations"), read_table(spark, tables, "ship_progress"))

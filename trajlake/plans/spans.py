@@ -38,34 +38,42 @@ def classify_tool_results(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def turn_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """One turn span per turn start: closed by its end, superseded by another start, or open."""
     return S.turn_spans(load_typed(spark, tables))
 
 
 def chat_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """One chat span per model step, opened explicitly or by a chunk or message, and how it closed."""
     return S.chat_spans(load_typed(spark, tables))
 
 
 def tool_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """One tool span per call, paired with its result on call id or closed by its turn's end."""
     return S.tool_spans(load_typed(spark, tables))
 
 
 def step_model_context(spark: SparkSession, tables: str) -> DataFrame:
+    """Provider and model in force when each chat span opened."""
     return S.step_model_context(load_typed(spark, tables))
 
 
 def span_parents(spark: SparkSession, tables: str) -> DataFrame:
+    """Parent and trace root of every chat and tool span."""
     return S.span_parents(load_typed(spark, tables))
 
 
 def dangling_span_closures(spark: SparkSession, tables: str) -> DataFrame:
+    """Chat and tool spans that their turn's end closed instead of their own end."""
     return S.dangling_span_closures(load_typed(spark, tables))
 
 
 def chunk_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Chunk count and UTF-16 totals per chat span, reported only when its own end closed it."""
     return S.chunk_totals(load_typed(spark, tables))
 
 
 def step_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Last reported input, output, cache-read and cache-write tokens per chat span."""
     return S.step_usage(load_typed(spark, tables))
 
 
@@ -80,8 +88,10 @@ def tokens_per_conversation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_span_status(spark: SparkSession, tables: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Sessions live and spans open at a given instant, in one row."""
     return S.live_span_status(load_log(spark, tables), as_of_ms)
 
 
 def drain_open_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Spans still open at the end of their session's log, closed without error."""
     return S.drain_open_spans(load_log(spark, tables))
