@@ -997,8 +997,8 @@ l AS (
          string_agg(line, chr(10) ORDER BY seq) AS events_text
   FROM l GROUP BY ALL
 ), plan AS (
-  SELECT concat_ws('/', 'trajectories', CASE WHEN k.key_error IS NULL THEN k.project END,
-                   CASE WHEN k.key_error IS NULL THEN k.encoded END, p.seq_start || '-' || p.seq_end || '.jsonl') AS key,
+  SELECT CASE WHEN k.key_error IS NULL
+              THEN 'trajectories/' || k.project || '/' || k.encoded || '/' || p.seq_start || '-' || p.seq_end || '.jsonl' END AS key,
          p.cwd, p.session_id, p.seq_start, p.seq_end, p.n_events,
          coalesce(h.header_line || chr(10), '') || p.events_text || chr(10) AS body,
          CASE WHEN h.session_id IS NULL THEN 'no header' ELSE k.key_error END AS error
