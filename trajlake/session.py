@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet beside the checkpoints and read it back.
+
+    Cuts the lineage like a checkpoint, but columnar and compressed, so later
+    plans prune columns and know the table's size. Each call writes a folder
+    of its own, which stays as long as the shared folder is kept.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
