@@ -58,8 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     Columns: ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and
     ``containment``. Null and empty texts are in no pair. A text of fewer than
     five words is one shingle, so a short item is found only in a document of
-    the same words. Items or documents that repeat an id count as one with the
-    shingles of all its rows apart; other columns are ignored.
+    the same words. Of rows that repeat an id, each that matches gives a pair;
+    other columns are ignored.
     """
     items = write_once(
         benchmark.select(

@@ -75,7 +75,11 @@ HIDDEN = re.compile(f"[{INVISIBLE}]+")
 
 AT, DOT = "at|arroba|arobase", "dot|punkt|punto|point"
 BRACKETED = re.compile(rf"[\[({{<]\s*(?:({AT}|@)|({DOT}|\.))\s*[\])}}>]\s*", re.IGNORECASE)
-SPOKEN_MAIL = re.compile(rf"(?<=[A-Za-z0-9])\s+(?:{AT})\s+(?=[A-Za-z0-9-]+(?:\s+(?:{DOT})\s+[A-Za-z0-9-]+)+)", re.IGNORECASE)
+#: Endings that make "name at host dot ending" an address and no prose; endings that are common words are left out.
+ENDINGS = "com|org|net|edu|gov|info|biz|io|co|dev|app|de|fr|es|nl|uk|us|eu|ch|ca|au"
+SPOKEN_MAIL = re.compile(
+    rf"(?<=[A-Za-z0-9])\s+(?:{AT})\s+(?=[A-Za-z0-9-]+(?:\s+(?:{DOT})\s+[A-Za-z0-9-]+)*\s+(?:{DOT})\s+(?:{ENDINGS})\b)", re.IGNORECASE
+)
 SPOKEN_DOT = re.compile(rf"([A-Za-z0-9_-]+)(\s+(?:{DOT})\s+)(?=[A-Za-z0-9])", re.IGNORECASE)
 DOT_BEFORE = re.compile(rf"\s+(?:{DOT})\s+(?=[A-Za-z0-9_-]+\Z)", re.IGNORECASE)
 # "jane.doe at example.org": only a name with a dot, underscore, plus or digit inside is no prose.

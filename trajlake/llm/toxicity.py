@@ -25,7 +25,8 @@ TEXTS_PER_LABEL = 4_000
 CELLS = 1 << 18
 NO_CELL = CELLS
 THRESHOLD = 0.3
-STEPS, RATE = 200, 0.3
+#: Steps that choose the words with a weight, and steps that then fit those weights freely.
+CHOOSING_STEPS, FITTING_STEPS, RATE = 150, 50, 0.3
 #: Evidence that a word must give, as a share of the labelled texts, to get a weight at all.
 SPARSITY = 5e-4
 COUNTERFACTUAL_WEIGHT = 10.0
@@ -108,7 +109,9 @@ def fit(labels: np.ndarray, cells: np.ndarray, sizes: np.ndarray, swaps: np.ndar
     cells, text_of = cells[common], text_of[common]
     toxic = max(1, int(labels.sum()))
     balance = np.where(labels == 1, toxic_share / toxic, (1 - toxic_share) / max(1, len(labels) - toxic))
-    for _ in range(STEPS):
+    for i in range(CHOOSING_STEPS + FITTING_STEPS):
+        if i == CHOOSING_STEPS:
+            seen, seen_bias = np.full(CELLS + 1, 1e-12), 1e-12
         margin = np.bincount(text_of, weights=weights[cells], minlength=len(sizes)) + bias
         wrong = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * balance
         slope = np.bincount(cells, weights=wrong[text_of], minlength=CELLS + 1)
@@ -119,8 +122,11 @@ def fit(labels: np.ndarray, cells: np.ndarray, sizes: np.ndarray, swaps: np.ndar
         seen_bias += wrong.sum() ** 2
         step = RATE / np.sqrt(seen)
         weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
-        weights[NO_CELL] = 0
+        if i < CHOOSING_STEPS:
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
+            weights[NO_CELL] = 0
+            chosen = weights != 0
+        weights *= chosen
         bias -= RATE * wrong.sum() / seen_bias**0.5
     return ToxicityModel(weights.astype(np.float32), float(bias))
 
