@@ -21,6 +21,8 @@ from trajlake.session import ship_package
 
 #: Labelled texts learned from, for each language; which ones follows from a hash of their id.
 TEXTS_PER_LANGUAGE = 5_000
+#: A word's path is kept in one byte per language.
+MAX_LANGUAGES = 256
 SWITCH_PENALTY = 12.0
 #: The most that one word may speak against a language.
 WORD_LIMIT = 6.0
@@ -64,7 +66,7 @@ def blocks(text: str) -> Iterator[np.ndarray]:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    letters: np.ndarray  # log-likelihood by cell and language
+    letters: np.ndarray  # log-likelihood by language and cell
     scripts: np.ndarray  # True where a language uses a script
 
     def word_scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +77,7 @@ class LanguageModel:
             if not len(at):
                 continue
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            score = np.add.reduceat(self.letters[cells], starts, axis=0)
+            score = np.stack([np.add.reduceat(own[cells], starts) for own in self.letters], axis=1)
             script = SCRIPT[data[at]]
             if script.any():
                 fits = self.scripts[np.maximum.reduceat(script, starts)]
@@ -93,18 +95,17 @@ class LanguageModel:
         lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
         if (gain - lowest).max() <= SWITCH_PENALTY / 2:  # no stretch gains enough to pay for a switch
             return np.full(len(scores), best)
-        total, came = np.zeros(scores.shape[1]), np.empty(scores.shape, dtype=np.int16)
-        stay = np.arange(scores.shape[1])
-        for i, row in enumerate(scores):
-            top = int(total.argmax())
-            switch = total[top] - SWITCH_PENALTY > total
-            came[i] = np.where(switch, top, stay)
-            total = np.where(switch, total[top] - SWITCH_PENALTY, total) + row
+        total, came = [0.0] * scores.shape[1], bytearray()  # 'came': one byte per word and language
+        for row in scores.tolist():
+            top = max(total)
+            switched, from_top = top - SWITCH_PENALTY, total.index(top)
+            came += bytes([i if t >= switched else from_top for i, t in enumerate(total)])
+            total = [(t if t >= switched else switched) + s for t, s in zip(total, row)]
+        state, steps = total.index(max(total)), memoryview(came)
         path = np.empty(len(scores), dtype=np.int64)
-        state = int(total.argmax())
         for i in range(len(scores) - 1, -1, -1):
             path[i] = state
-            state = came[i, state]
+            state = steps[i * len(total) + state]
         return path
 
     def predict(self, text: str | None) -> tuple[str, float, str]:
@@ -143,8 +144,10 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     rows = labelled.select("doc_id", "lang", "text").filter("lang is not null and text is not null")
     share = F.least(F.lit(1.0), texts_per_language / F.count(F.lit(1)))
     shares = {r.lang: r.share for r in rows.groupBy("lang").agg(share.alias("share")).collect()}
+    if len(shares) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages")
     if not shares:
-        return LanguageModel([], np.zeros((CLASSES**3, 0)), np.zeros((len(SCRIPTS) + 1, 0), dtype=bool))
+        return LanguageModel([], np.zeros((0, CLASSES**3)), np.zeros((len(SCRIPTS) + 1, 0), dtype=bool))
     rate = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
     some = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < rate * (1 << 20)).select("lang", "text")
     summed = some.mapInArrow(count_letters, "language string, cell long, n long").groupBy("language", "cell").agg(F.sum("n").alias("n")).toArrow()
@@ -154,7 +157,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     counts[summed["cell"].to_numpy(), column] = summed["n"].to_numpy()
     letters, scripts = counts[: CLASSES**3], counts[CLASSES**3 :]
     smooth = letters + 0.5 * letters.sum(axis=1, keepdims=True) / max(1.0, letters.sum()) + 0.01
-    return LanguageModel(languages, np.log(smooth / smooth.sum(axis=0)).astype(np.float32), scripts > 0.01 * scripts.sum(axis=0))
+    return LanguageModel(languages, np.log(smooth / smooth.sum(axis=0)).T.astype(np.float32, order="C"), scripts > 0.01 * scripts.sum(axis=0))
 
 
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
