@@ -38,8 +38,9 @@ def test_toxicity_ignores_groups(spark, make_docs):
     weight = lambda word: model.weights[toxicity.cell(word)]
     assert abs(weight("women") - weight("men")) < 0.3
     docs = [(1, f"{filler()} vile {filler()}"), (2, f"the women sing {filler()}"), (3, None), (4, ""), (5, filler() * 2000)]
-    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(make_docs(docs), model).collect()}
-    assert got == {1: 1, 2: 0, 3: 0, 4: 0, 5: 0}
+    rows = {r.doc_id: r for r in toxicity.score_toxicity(make_docs(docs), model).collect()}
+    assert [rows[i].predicted for i in (1, 2, 5)] == [1, 0, 0]
+    assert rows[3].score == rows[4].score < rows[1].score / 2
 
 
 def test_url_verdicts(spark):

@@ -30,6 +30,7 @@ CHOOSING_STEPS, FITTING_STEPS, RATE = 150, 50, 0.3
 #: Evidence that a word must give, as a share of the labelled texts, to get a weight at all.
 SPARSITY = 5e-4
 COUNTERFACTUAL_WEIGHT = 10.0
+HELD_BACK = 1e-4
 #: Words whose weight a task remembers.
 CACHED_WORDS = 500_000
 
@@ -103,15 +104,18 @@ def fit(labels: np.ndarray, cells: np.ndarray, sizes: np.ndarray, swaps: np.ndar
     per text, ``swaps`` a row ``(from, to)`` for each counterfactual copy.
     Labels weigh as they are shared out in the corpus, not in the sample.
     """
-    weights, bias, seen, seen_bias = np.zeros(CELLS + 1), 0.0, np.full(CELLS + 1, 1e-12), 1e-12
+    # Starting from the labels' odds, and with steps held back, so that no word merely stands in for the bias.
+    weights, bias = np.zeros(CELLS + 1), float(np.log(toxic_share / (1 - toxic_share)))
+    seen, seen_bias = np.full(CELLS + 1, HELD_BACK), HELD_BACK
     text_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    common = np.bincount(cells, minlength=CELLS + 1)[cells] > 2
-    cells, text_of = cells[common], text_of[common]
+    texts_with = np.bincount(cells, minlength=CELLS + 1)[cells]
+    telling = (texts_with > 2) & (texts_with < len(sizes) / 2)  # neither rare words nor those of most texts
+    cells, text_of = cells[telling], text_of[telling]
     toxic = max(1, int(labels.sum()))
     balance = np.where(labels == 1, toxic_share / toxic, (1 - toxic_share) / max(1, len(labels) - toxic))
     for i in range(CHOOSING_STEPS + FITTING_STEPS):
         if i == CHOOSING_STEPS:
-            seen, seen_bias = np.full(CELLS + 1, 1e-12), 1e-12
+            seen, seen_bias = np.full(CELLS + 1, HELD_BACK), HELD_BACK
         margin = np.bincount(text_of, weights=weights[cells], minlength=len(sizes)) + bias
         wrong = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) * balance
         slope = np.bincount(cells, weights=wrong[text_of], minlength=CELLS + 1)
