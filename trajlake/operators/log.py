@@ -10,8 +10,14 @@ LOG_COLUMNS = ["cwd", "session_id", "seq", "time", "type", "data", "received_at"
 
 
 def is_json_object(data) -> F.Column:
-    """True when a string parses as a JSON object (not an array, scalar or cut text)."""
-    return F.coalesce(F.json_object_keys(data).isNotNull(), F.lit(False))
+    """True when a string is one JSON object and nothing else.
+
+    The text is parsed as the only element of an array, which rejects what
+    follows an object, and without the parser's leniency for single quotes.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.from_json(F.concat(F.lit("["), data, F.lit("]")), "array<map<string,string>>", strict)
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def ingest_event_log(raw: DataFrame) -> DataFrame:

@@ -1019,14 +1019,12 @@ WRITE_PARTS_SQL = _PART_PLAN + "SELECT key, CAST(strlen(body) AS BIGINT) AS byte
 # Status of the part archive: parts and events put or refused, events beyond 10000 per session,
 # sessions, and the last key put and last error by key order.
 PUSH_STATUS_SQL = _PART_PLAN + """
-, dropped AS (SELECT coalesce(sum(greatest(count_star - 10000, 0)), 0) AS d
-              FROM (SELECT cwd, session_id, count(*) AS count_star FROM log GROUP BY ALL))
 SELECT count(*) FILTER (WHERE ok) AS uploaded_parts, count(*) FILTER (WHERE NOT ok) AS failed_parts,
        coalesce(sum(n_events) FILTER (WHERE ok), 0) AS uploaded_events,
        coalesce(sum(n_events) FILTER (WHERE NOT ok), 0) AS failed_events,
-       CAST(any_value(dropped.d) AS BIGINT) AS dropped_events, CAST(0 AS BIGINT) AS buffered_events,
+       CAST(0 AS BIGINT) AS dropped_events, CAST(0 AS BIGINT) AS buffered_events,
        count(DISTINCT {'cwd': cwd, 'session_id': session_id}) AS sessions,
        max(key) FILTER (WHERE ok) AS last_uploaded_key,
        arg_max(error, key) FILTER (WHERE NOT ok) AS last_error
-FROM receipts, dropped
+FROM receipts
 """

@@ -181,7 +181,9 @@ RESTORE_RESULT_SCHEMA = "key string, outcome string, backup_path string, written
 
 def _restore_writer(now_ms: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import filecmp
         import os
+        import shutil
         import uuid
 
         out = {k: [] for k in ("key", "outcome", "backup_path", "written")}
@@ -201,20 +203,26 @@ def _restore_writer(now_ms: int):
                     try:
                         os.link(tmp, target)
                     except FileExistsError:
-                        outcome = "raced"
+                        if not filecmp.cmp(tmp, target, shallow=False):
+                            outcome = "raced"
                 elif action == "replace":
+                    # A retried task finds the first attempt's backup and leaves it alone.
                     backup = f"{target}.bak-{now_ms}"
-                    os.replace(target, backup)
+                    if os.path.exists(target) and not os.path.exists(backup):
+                        os.link(target, backup)
                     os.replace(tmp, target)
                 elif action == "append":
-                    with open(tmp, "rb") as src, open(target, "ab") as dst:
-                        while True:
-                            chunk = src.read(1 << 20)
-                            if not chunk:
-                                break
+                    # The whole file is built aside, so a second attempt ends with the same bytes.
+                    whole = f"{tmp}-whole"
+                    with open(target, "rb") as old, open(tmp, "rb") as tail, open(whole, "wb") as dst:
+                        left = cur["skip"]
+                        while left and (chunk := old.read(min(left, 1 << 20))):
                             dst.write(chunk)
+                            left -= len(chunk)
+                        shutil.copyfileobj(tail, dst, 1 << 20)
                         dst.flush()
                         os.fsync(dst.fileno())
+                    os.replace(whole, target)
             finally:
                 if os.path.exists(tmp):
                     os.unlink(tmp)

@@ -42,7 +42,7 @@ def pass_once(
     observations = spark.read.parquet(f"{state}/observations").select(*[f.name for f in schemas.ARTIFACT_OBSERVATIONS.fields])
     shipped, _, progress = ship_pass(
         read_store_manifests(spark, store, prefix), read_local_artifacts(spark, root), _latest_progress(spark, state),
-        observations, store, now_ms, final=final, writer_id=writer_id, prefix=prefix, **params,
+        observations, store, now_ms, final=final, writer_id=writer_id, prefix=prefix, growing=True, **params,
     )
     progress.withColumn("v", F.lit(tick).cast("bigint")).write.mode("overwrite").parquet(f"{state}/progress/v={tick}")
     shipped = shipped.withColumn("tick", F.lit(tick).cast("bigint"))
