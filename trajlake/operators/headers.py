@@ -83,7 +83,7 @@ def _node(cwd, sid) -> F.Column:
     return F.concat_ws("\u0001", F.coalesce(F.concat(F.lit("c"), cwd), F.lit("n")), sid)
 
 
-def session_lineage(canonical: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def session_lineage(canonical: DataFrame) -> DataFrame:
     """Root ancestor, depth and descendant count of every header.
 
     A parent id resolves to its earliest-created header (then the smallest
@@ -113,7 +113,6 @@ def session_lineage(canonical: DataFrame, max_rounds: int | None = None) -> Data
     )
     frontier = cut_lineage(frontier)
     finished = []
-    rounds = 0
     while True:
         step = frontier.join(edges.withColumnRenamed("node", "cur").drop("session_id"), "cur", "left")
         stop_root = F.col("parent_node").isNull() & ~F.coalesce(F.col("to_missing"), F.lit(False))
@@ -140,8 +139,7 @@ def session_lineage(canonical: DataFrame, max_rounds: int | None = None) -> Data
                 F.concat(F.col("path"), F.array(F.col("parent_node"))).alias("path"),
             )
         )
-        rounds += 1
-        if frontier.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if frontier.isEmpty():
             break
     walks = finished[0]
     for more in finished[1:]:
