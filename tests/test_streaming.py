@@ -6,6 +6,7 @@ session so every session drains at the end.
 """
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from trajlake import schemas
 from trajlake.operators.headers import canonical_session_headers
 from trajlake.operators.log import ingest_event_log
 from trajlake.operators.parts import archive_event_parts
-from trajlake.operators.reports import late_event_report
-from trajlake.operators.spans import build_span_table, tokens_per_conversation
+from trajlake.operators.reports import hourly_token_usage, late_event_report
+from trajlake.operators.spans import build_span_table
 from trajlake.sources.tables import read_table
-from trajlake.streaming import parts as SP, spans as SS
+from trajlake.streaming import parts as SP, spans as SS, tokens as ST
 
 
 def replay(spark, folder, raw, pieces):
@@ -58,39 +59,48 @@ def in_order(spark, raw):
     return keep
 
 
-COLS = ["cwd", "session_id", "name", "open_seq", "close_seq", "start_ms", "end_ms", "closed_by", "status_code",
-        "status_message", "input_tokens", "output_tokens", "tool_name", "call_id", "error_type", "parent_open_seq"]
+def applied_rows(raw):
+    """Brute force: rows in arrival order whose seq is above all earlier ones of their session."""
+    top, kept = {}, []
+    for r in sorted(raw.collect(), key=lambda r: (r.received_at, r.seq)):
+        key = (r.cwd, r.session_id)
+        if r.seq > top.get(key, r.seq - 1):
+            top[key] = r.seq
+            kept.append(r)
+    return kept
 
 
-def streamed_spans(spark, raw, tmp, pieces):
-    stream = replay(spark, f"{tmp}/feed{pieces}", raw, pieces)
-    SS.run_span_table(stream, f"{tmp}/spans{pieces}", f"{tmp}/ck{pieces}").awaitTermination()
-    return {tuple(r) for r in spark.read.schema(SS.STREAM_SPAN_SCHEMA).parquet(f"{tmp}/spans{pieces}").select(*COLS).collect()}
+def rows_of(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_stream_spans_match_batch_and_any_split(spark, raw, in_order, tmp_path):
-    a = streamed_spans(spark, raw, str(tmp_path), 3)
-    b = streamed_spans(spark, raw, str(tmp_path), 5)
-    assert a == b
-    batch = {tuple(r) for r in build_span_table(ingest_event_log(raw)).select(*COLS).collect()}
-    pick = lambda rows: {r for r in rows if (r[0], r[1]) in in_order}
-    assert pick(a) == pick(batch) and pick(a)
-
-
-def test_stream_tokens_match_batch(spark, raw, in_order, tmp_path):
+def test_streamed_spans_equal_batch_over_rows_in_order(spark, raw, tmp_path):
     tmp = str(tmp_path)
-    results = []
+    first = raw.dropDuplicates(["cwd", "session_id", "seq", "received_at"]).cache()
+    want = rows_of(build_span_table(ingest_event_log(spark.createDataFrame(applied_rows(first), schemas.AGENT_EVENTS))))
+    SS.run_span_table(replay(spark, f"{tmp}/feed3", first, 3), f"{tmp}/spans3", f"{tmp}/ck3").awaitTermination()
+    assert rows_of(SS.read_span_table(spark, f"{tmp}/spans3")) == want and want
+
+    # Another split, stopped after its first files and started again from the checkpoint.
+    replay(spark, f"{tmp}/feed5", first, 5)
+    for pieces in (range(0, 2), range(2, 6)):
+        for i in pieces:
+            shutil.copytree(f"{tmp}/feed5/piece-{i:03d}", f"{tmp}/restarted/piece-{i:03d}")
+        stream = spark.readStream.schema(schemas.AGENT_EVENTS).option("maxFilesPerTrigger", 1).parquet(f"{tmp}/restarted/piece-*")
+        SS.run_span_table(stream, f"{tmp}/spans5", f"{tmp}/ck5").awaitTermination()
+    assert rows_of(SS.read_span_table(spark, f"{tmp}/spans5")) == want
+
+
+def test_streamed_tokens_equal_batch_with_late_rows(spark, raw, tmp_path):
+    tmp = str(tmp_path)
+    spans = build_span_table(ingest_event_log(raw)).filter("name = 'chat'").cache()
+    totals = rows_of(spans.groupBy("cwd", "session_id").agg(F.sum(F.coalesce("output_tokens", F.lit(0))).alias("t")))
+    hours = rows_of(hourly_token_usage(spans))
     for pieces in (2, 4):
         stream = replay(spark, f"{tmp}/feed{pieces}", raw, pieces)
-        SS.run_token_totals(stream, f"{tmp}/tok{pieces}", f"{tmp}/ck{pieces}").awaitTermination()
-        results.append({(r.cwd, r.session_id): r.output_tokens for r in SS.current_totals(spark, f"{tmp}/tok{pieces}").collect()})
-    assert results[0] == results[1]
-    spans = build_span_table(ingest_event_log(raw)).filter("name = 'chat'")
-    batch = {(r.cwd, r.session_id): r.t for r in spans.groupBy("cwd", "session_id").agg(F.sum(F.coalesce("output_tokens", F.lit(0))).alias("t")).collect()}
-    for k in in_order:
-        if k in batch:
-            assert results[0][k] == batch[k], k
-    assert tokens_per_conversation(spans).count() > 0
+        ST.run_token_totals(stream, f"{tmp}/tok{pieces}", f"{tmp}/ck{pieces}").awaitTermination()
+        assert rows_of(ST.current_totals(spark, f"{tmp}/tok{pieces}")) == totals and totals
+        assert rows_of(ST.current_hourly(spark, f"{tmp}/tok{pieces}")) == hours and hours
 
 
 def test_stream_parts_match_batch(spark, raw, in_order, tmp_path):
@@ -151,20 +161,6 @@ def test_stream_ingest_restarts_without_duplicates(spark, raw, tmp_path):
     assert quarantined == {(r.cwd, r.session_id, r.seq) for r in batch.filter(~F.col("valid")).collect()}
 
 
-def test_stream_hourly_tokens_match_batch(spark, raw, in_order, tmp_path):
-    from trajlake.operators.reports import hourly_token_usage
-    from trajlake.streaming.hourly import current_hourly, run_hourly_tokens
-
-    tmp = str(tmp_path)
-    keys = spark.createDataFrame(sorted(in_order, key=repr), "cwd string, session_id string")
-    subset = raw.join(keys, (raw["cwd"].eqNullSafe(keys["cwd"])) & (raw["session_id"] == keys["session_id"]), "left_semi")
-    stream = replay(spark, f"{tmp}/feed", subset, 3)
-    run_hourly_tokens(SS.stream_spans(stream), f"{tmp}/hourly", f"{tmp}/ck").awaitTermination()
-    got = {tuple(r) for r in current_hourly(spark, f"{tmp}/hourly").collect()}
-    want = {tuple(r) for r in hourly_token_usage(build_span_table(ingest_event_log(subset))).collect()}
-    assert got == want and got
-
-
 def test_stream_spans_drain_after_idle_timeout(spark, tmp_path):
     import datetime as dt
     import time
@@ -185,8 +181,8 @@ def test_stream_spans_drain_after_idle_timeout(spark, tmp_path):
     try:
         while time.time() < deadline and len(got) < 3:
             time.sleep(2)
-            if os.path.exists(f"{tmp}/spans"):
-                got = spark.read.schema(SS.STREAM_SPAN_SCHEMA).parquet(f"{tmp}/spans").collect()
+            if os.path.exists(f"{tmp}/spans/batch_id=0/_SUCCESS"):
+                got = SS.read_span_table(spark, f"{tmp}/spans").collect()
     finally:
         q.stop()
     assert sorted((r.name, r.open_seq, r.closed_by, r.end_ms, r.status_code) for r in got) == [

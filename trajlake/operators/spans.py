@@ -20,6 +20,8 @@ window needs an unbounded-following frame.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from trajlake import SESSION_KEY
@@ -315,21 +317,24 @@ class SpanFrames:
     """The three span kinds of a typed event table, superseded spans included.
 
     Built from one shuffle of the typed rows on (session, turn). With
-    ``materialize`` the windowed frame is checkpointed once, so the turn,
-    chat and tool branches read it instead of each recomputing the shuffle
-    and sorts; the checkpoint keeps its hash partitioning, so the chat
-    aggregation needs no new exchange.
+    ``keep_rows`` (a checkpoint or a cache) the windowed frame is stored once,
+    so the turn, chat and tool branches read it instead of each recomputing
+    the shuffle and sorts; a checkpoint keeps its hash partitioning, so the
+    chat aggregation needs no new exchange.
     """
 
-    def __init__(self, typed: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS, materialize: bool = False):
+    def __init__(
+        self,
+        typed: DataFrame,
+        max_args: int = MAX_TOOL_ARGUMENTS,
+        keep_rows: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.typed = typed
         steps = _step_rows(_turn_rows(typed, max_args))
-        if materialize:
-            from trajlake.session import cut_lineage
-
-            steps = cut_lineage(steps)
-        rows = steps
-        self.turns = _turn_spans(rows)
+        if keep_rows is not None:
+            steps = keep_rows(steps)
+        self.rows = steps
+        self.turns = _turn_spans(steps)
         self.chats = _chat_spans(steps)
         self.results = classify_tool_results(typed)
         self.tools = _tool_spans(steps, self.results)
@@ -357,7 +362,7 @@ class SpanFrames:
         brings the context back to them.
         """
         found = asof_last(self.chats, self._contexts(), SESSION_KEY, "open_seq", "seq", "ctx", "_ctx")
-        return found.withColumns({"provider": F.col("_ctx.provider"), "model": F.col("_ctx.model")}).drop("_ctx")
+        return found.select(*self.chats.columns, "_ctx.context_seq", "_ctx.provider", "_ctx.model")
 
 
 def turn_spans(typed: DataFrame) -> DataFrame:
@@ -423,7 +428,8 @@ def session_last_time(log: DataFrame) -> DataFrame:
     return log.groupBy(*SESSION_KEY).agg(F.max("time").alias("last_ms"))
 
 
-def _all_spans(f: SpanFrames) -> DataFrame:
+def all_spans(f: SpanFrames) -> DataFrame:
+    """Turn, chat and tool spans in one frame, superseded and open ones included."""
     chats = f.chats_with_context()
     return (
         f.turns.unionByName(chats.drop("implicit", "nte_seq"), allowMissingColumns=True)
@@ -431,7 +437,8 @@ def _all_spans(f: SpanFrames) -> DataFrame:
     )
 
 
-def _with_ids(spans: DataFrame) -> DataFrame:
+def with_ids(spans: DataFrame) -> DataFrame:
+    """Spans with their own, their trace's and their parent's id."""
     cwd, sid = F.col("cwd"), F.col("session_id")
     return spans.withColumns(
         {
@@ -476,12 +483,12 @@ SPAN_INPUT_COLUMNS = [
 ]
 
 
-def span_input(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS) -> DataFrame:
+def span_input(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS, extra: Sequence[str] = ()) -> DataFrame:
     """Every log row reduced to what the span fold reads: no payload text, arguments cut."""
     from trajlake.operators.typed import flatten, parse_all
 
-    flat = flatten(parse_all(log), [F.col("keep")])
-    return flat.select(*SPAN_INPUT_COLUMNS, truncate_utf16(F.col("arguments"), max_args).alias("arguments"), "keep")
+    flat = flatten(parse_all(log), [F.col("keep"), *extra])
+    return flat.select(*SPAN_INPUT_COLUMNS, truncate_utf16(F.col("arguments"), max_args).alias("arguments"), "keep", *extra)
 
 
 def build_span_table(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS) -> DataFrame:
@@ -495,10 +502,10 @@ def build_span_table(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS) -> Data
     from trajlake.session import cut_lineage
 
     slim = cut_lineage(span_input(log, max_args))
-    f = SpanFrames(slim.filter(F.col("keep")), max_args, materialize=True)
-    spans = _all_spans(f).filter(F.col("closed_by") != "superseded")
+    f = SpanFrames(slim.filter(F.col("keep")), max_args, keep_rows=cut_lineage)
+    spans = all_spans(f).filter(F.col("closed_by") != "superseded")
     spans = drain(spans, session_last_time(slim))
-    return _with_ids(spans).select(*SPAN_COLUMNS)
+    return with_ids(spans).select(*SPAN_COLUMNS)
 
 
 def drain_open_spans(log: DataFrame, at_ms: int | None = None) -> DataFrame:
