@@ -1,10 +1,11 @@
 """Find credentials in texts and confirm encoded ones by their structure.
 
 Three plain patterns report assignments (``password = ...``), access key ids
-and long hex strings. Beyond them, every long base64 or hex run is decoded and
-reported only if the bytes parse: a DER private key whose nested lengths all
-fit, an OpenSSH key container, a signed token whose header names an algorithm,
-or text that itself holds an assignment or an access key id.
+and long hex strings. Beyond them, every base64 or hex run that is long enough
+for a secret is decoded and reported only if the bytes parse: a DER private key
+whose nested lengths all fit, an OpenSSH key container, a signed token whose
+header names an algorithm, or text that itself holds an assignment or an access
+key id.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-HEX_RUN = re.compile(r"[0-9A-Fa-f]{40,}")
+# The shortest secret that is reported, "token=" and eight characters, has 14 bytes: 19 base64 or 28 hex digits.
+BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{19,}={0,2}")
+HEX_RUN = re.compile(r"[0-9A-Fa-f]{28,}")
 
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 
