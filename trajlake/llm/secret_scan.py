@@ -30,11 +30,15 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+# In JSON and source strings, line ends are written as backslash-n, slashes may have a backslash and "=" may be \u003d.
+ESCAPE = r"\\++(?:[nrt]|u00(?:0[AaDd]|3[Dd]))?+"
+ESCAPES = re.compile(ESCAPE)
+PEM = re.compile(rf"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|{ESCAPE})++)-----END \1PRIVATE KEY-----")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 # The shortest secret that is reported, "token=" and eight characters, has 14 bytes: 19 base64 or 28 hex digits.
-BASE64_RUN = re.compile(r"[A-Za-z0-9+/_-]{19,}={0,2}")
-HEX_RUN = re.compile(r"[0-9A-Fa-f]{28,}")
+# The letter of an escaped line end before a run is no part of it.
+BASE64_RUN = re.compile(r"(?:(?<=\\)[nrt])?+([A-Za-z0-9+/_-]{19,}={0,2})")
+HEX_RUN = re.compile(r"([0-9A-Fa-f]{28,})")
 
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 
@@ -133,15 +137,16 @@ def confirmed_spans(text: str) -> list[tuple[int, str, int]]:
     """Encoded secrets whose decoded bytes parse; overlapping candidates report once."""
     spans = []
     if "PRIVATE KEY-----" in text:
-        spans += [(m.start(), "private_key", m.end()) for m in PEM.finditer(text) if what_it_holds(decode_base64(m[2])) == "private_key"]
+        spans += [(m.start(), "private_key", m.end()) for m in PEM.finditer(text) if what_it_holds(decode_base64(ESCAPES.sub("", m[2]))) == "private_key"]
     if "eyJ" in text:
         spans += [(m.start(), "signed_token", m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     taken = [(s, e) for s, _, e in spans]
     for pattern, decode in ((HEX_RUN, lambda run: bytes.fromhex(run[: len(run) // 2 * 2])), (BASE64_RUN, decode_base64)):
         for m in pattern.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e in taken) and (kind := what_it_holds(decode(m[0]))):
-                spans.append((m.start(), kind, m.end()))
-                taken.append((m.start(), m.end()))
+            start, end = m.span(1)
+            if not any(s < end and start < e for s, e in taken) and (kind := what_it_holds(decode(m[1]))):
+                spans.append((start, kind, end))
+                taken.append((start, end))
     return spans
 
 
