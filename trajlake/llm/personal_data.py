@@ -19,6 +19,7 @@ from bisect import bisect_right
 from pyspark.sql import DataFrame, SparkSession
 
 from trajlake.llm.common import map_texts, read_corpus
+from trajlake.llm.domain_endings import TOP_LEVEL_DOMAINS
 
 #: Span kinds in the order in which they are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -75,16 +76,23 @@ HIDDEN = re.compile(f"[{INVISIBLE}]+")
 
 AT, DOT = "at|arroba|arobase", "dot|punkt|punto|point"
 BRACKETED = re.compile(rf"[\[({{<]\s*(?:({AT}|@)|({DOT}|\.))\s*[\])}}>]\s*", re.IGNORECASE)
-#: Endings that make "name at host dot ending" an address and no prose; endings that are common words are left out.
+#: Endings that make "name at host dot ending" an address wherever it stands.
 ENDINGS = "com|org|net|edu|gov|info|biz|io|co|dev|app|de|fr|es|nl|uk|us|eu|ch|ca|au"
+OTHER_ENDINGS = "|".join(sorted(set(TOP_LEVEL_DOMAINS) - set(ENDINGS.split("|")), key=len, reverse=True))
+#: Endings that are common words: the name or host has to show that it is no prose.
+WORD_ENDINGS = frozenset("am as at be by do got here how in is it la like ma me my new no now one pm so to you".split())
+#: "At this point AI ..." is prose, whatever the ending.
+POINTERS = frozenset("a any each every no one some that the this what which".split())
+SPOKEN_HOST = rf"[A-Za-z0-9-]+(?:\s+(?:{DOT})\s+[A-Za-z0-9-]+)*\s+(?:{DOT})\s+"
 SPOKEN_MAIL = re.compile(
-    rf"(?<=[A-Za-z0-9])\s+(?:{AT})\s+(?=[A-Za-z0-9-]+(?:\s+(?:{DOT})\s+[A-Za-z0-9-]+)*\s+(?:{DOT})\s+(?:{ENDINGS})\b)", re.IGNORECASE
+    rf"(?<=[A-Za-z0-9])\s+({AT})\s+(?:(?={SPOKEN_HOST}(?:{ENDINGS})\b)|(?=({SPOKEN_HOST})({OTHER_ENDINGS})\b))", re.IGNORECASE
 )
 SPOKEN_DOT = re.compile(rf"([A-Za-z0-9_-]+)(\s+(?:{DOT})\s+)(?=[A-Za-z0-9])", re.IGNORECASE)
 DOT_BEFORE = re.compile(rf"\s+(?:{DOT})\s+(?=[A-Za-z0-9_-]+\Z)", re.IGNORECASE)
 # "jane.doe at example.org": only a name with a dot, underscore, plus or digit inside is no prose.
 HALF_SPOKEN = re.compile(rf"\s+(?:{AT})\s+(?=[A-Za-z0-9-]+\.[A-Za-z0-9])", re.IGNORECASE)
 NAME_BEFORE = re.compile(r"[A-Za-z0-9]+[0-9._+]+[A-Za-z0-9]+\Z")
+NUMBERED_BEFORE = re.compile(r"[A-Za-z][0-9]+\Z")
 
 #: Spelled digits, by value, in English, German, French and Spanish (but "un", which is an article).
 DIGIT_WORDS = {
@@ -170,6 +178,17 @@ class Rewritten:
         return first, last
 
 
+def is_prose(text: str, m: re.Match) -> bool:
+    """Whether a match of ``SPOKEN_MAIL`` reads like "at this point in" and nothing around it speaks for an address."""
+    if not m[3] or m[1].lower() != "at":
+        return False
+    host, dot, *more = m[2].lower().split()
+    if host in POINTERS and dot != "dot":
+        return True
+    before = max(0, m.start() - 80), m.start()
+    return m[3].lower() in WORD_ENDINGS and not more and not any(p.search(text, *before) for p in (NAME_BEFORE, NUMBERED_BEFORE, DOT_BEFORE))
+
+
 def mail_edits(text: str, low: str) -> list[tuple[int, int, str]]:
     edits = []
     for m in BRACKETED.finditer(text):
@@ -179,6 +198,8 @@ def mail_edits(text: str, low: str) -> list[tuple[int, int, str]]:
         edits.append((start, m.end(), "@" if m[1] else "."))
     if any(d in low for d in DOT.split("|")):
         for m in SPOKEN_MAIL.finditer(text):
+            if is_prose(text, m):
+                continue
             edits.append((m.start(), m.end(), "@"))
             at = m.end()
             while dot := SPOKEN_DOT.match(text, at):
