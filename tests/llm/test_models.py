@@ -1,6 +1,7 @@
 """Learned operators by held-out accuracy on small made-up languages, and the source mix by its targets."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -63,6 +64,32 @@ def test_url_verdicts(spark):
         assert rows[i].path == path and rows[i].rule == rule and host in (None, rows[i].host) and verdict in (None, rows[i].verdict)
 
 
+@pytest.mark.parametrize("shared_runs", [url_filter.SHARED_RUNS, 50])
+def test_url_ratios_are_exact_for_varied_urls(spark, monkeypatch, shared_runs):
+    monkeypatch.setattr(url_filter, "SHARED_RUNS", shared_runs)
+    random.seed(6)
+    urls = [f"https://{random.randbytes(20).hex()}.{'com' if i % 2 else 'net/fr'}/" for i in range(4000)] + [None, "", "é"] * 2
+    blocked = [None if i % 7 == 0 or i >= 4000 else i % 2 == 0 for i in range(len(urls))]
+    seen, followed = Counter(), Counter()
+    padded = [b"\n" * 5 + (u or "").encode() + b"\n" for u in urls]
+    for u, b in zip(padded, blocked):
+        for i in range(5, len(u) if b is not None else 0):
+            for k in range(6):
+                seen[b, u[i - k : i]] += 1
+                followed[b, u[i - k : i + 1]] += 1
+
+    def chance(b, u, i):
+        p = 1 / 256
+        for k in range(6):
+            p = (followed[b, u[i - k : i + 1]] + 2 * p) / (seen[b, u[i - k : i]] + 2)
+        return p
+
+    expected = [np.mean([np.log(chance(True, u, i) / chance(False, u, i)) for i in range(5, len(u))]) for u in padded]
+    pages = spark.createDataFrame(list(zip(range(len(urls)), urls, blocked)), "page_id long, url string, blocked boolean")
+    ratios = {r.page_id: r.ratio for r in url_filter.score_urls(pages, url_filter.learn_runs(pages)).collect()}
+    assert [ratios[i] for i in range(len(urls))] == pytest.approx(expected)
+
+
 def test_targets_stop_at_their_limit():
     assert source_mix.targets({"a": 10, "b": 1000, None: 90}, (5, 2, 1), 3) == pytest.approx({"a": 30, "b": 800, None: 270})
 
