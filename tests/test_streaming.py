@@ -190,3 +190,17 @@ def test_stream_spans_drain_after_idle_timeout(spark, tmp_path):
         ("execute_tool", 3, "drain", 1020, "UNSET"),
         ("gen_ai.turn", 1, "drain", 1020, "UNSET"),
     ]
+
+
+def test_every_tick_is_a_shipping_pass(spark, tmp_path, monkeypatch):
+    import queue
+
+    from trajlake.streaming import shipping
+
+    ticks = queue.Queue()
+    monkeypatch.setattr(shipping, "pass_once", lambda spark, root, store, state, tick, **_: ticks.put(tick))
+    query = shipping.start(spark, "", "", str(tmp_path), interval="0 seconds")
+    try:
+        assert [ticks.get(timeout=60) for _ in range(3)] == [0, 1, 2]
+    finally:
+        query.stop()
