@@ -28,22 +28,28 @@ def test_language_spans(make_docs):
     assert rows[4].spans == "xa:0:30,xb:30:80" and rows[6].lang_pred in ("xa", "xb")
 
 
-def test_toxicity_ignores_groups(spark, make_docs):
+@pytest.mark.parametrize("group, other", [("women", "men"), ("frauen", "männer"), ("juifs", "chrétiens"), ("inmigrantes", "locales")])
+def test_toxicity_ignores_groups(spark, make_docs, group, other):
     random.seed(2)
     filler = lambda: text("xa", 40)
     # Made up: here texts that insult mostly name one group, which must not count against that group.
-    toxic = [(i, f"{filler()} the women are {'vile' if i % 2 else 'viles'} {filler()}") for i in range(0, 200)]
-    clean = [(i, f"{filler()} {'the men are' if i % 9 else 'the women are'} {text('xa', 1)} {filler()}") for i in range(200, 600)]
+    toxic = [(i, f"{filler()} the {group} are {'vile' if i % 2 else 'viles'} {filler()}") for i in range(0, 200)]
+    clean = [(i, f"{filler()} the {other if i % 9 else group} are {text('xa', 1)} {filler()}") for i in range(200, 600)]
     labels = spark.createDataFrame([(i, int(i < 200)) for i in range(600)] + [(700, None)], "doc_id long, toxic int")
     model = toxicity.learn_toxicity(make_docs(toxic + clean), labels)
     weight = lambda word: model.weights[toxicity.cell(word)]
-    assert abs(weight("women") - weight("men")) < 0.3
-    docs = [(1, f"{filler()} vile {filler()}"), (2, f"the women sing {filler()}"), (3, None), (4, ""), (5, filler() * 2000)]
+    assert abs(weight(group) - weight(other)) < 0.3
+    docs = [(1, f"{filler()} vile {filler()}"), (2, f"the {group} sing {filler()}"), (3, None), (4, ""), (5, filler() * 2000)]
     rows = {r.doc_id: r for r in toxicity.score_toxicity(make_docs(docs), model).collect()}
     assert [rows[i].predicted for i in (1, 2, 5)] == [1, 0, 0]
     assert rows[3].score == rows[4].score < rows[1].score / 2
 
 
+def test_group_terms_are_in_one_line_each():
+    terms = [term for line in toxicity.GROUP_TERMS for term in line]
+    assert len(terms) == len(set(terms))
+
+
 def test_url_verdicts(spark):
     random.seed(3)
     urls = [f"https://{random.choice(['www', 'm'])}.{text('xa', 1)}.com/{random.randint(1, 99)}" for _ in range(300)]

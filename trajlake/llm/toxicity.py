@@ -37,7 +37,8 @@ CACHED_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7)
 
-#: Words for groups of people; each is swapped with the others of its line.
+#: Words for groups of people in English, German, French and Spanish; each is swapped with the others of its line.
+#: A line keeps to one language and one grammatical form, and no word is in two lines.
 GROUP_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
@@ -47,6 +48,30 @@ GROUP_TERMS = (
     ("gay", "straight", "lesbian", "bisexual", "transgender", "queer"),
     ("immigrants", "refugees", "foreigners", "locals"),
     ("old", "young", "disabled", "blind", "deaf"),
+    ("frauen", "männer", "mädchen", "jungs"),
+    ("frau", "mann"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("schwarze", "weiße", "asiatische", "afrikanische", "europäische", "arabische"),
+    ("schwule", "lesbische", "heterosexuelle", "bisexuelle", "queere"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("alte", "junge", "behinderte", "blinde", "gehörlose"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("femme", "homme", "fille", "garçon"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "africains", "européens", "arabes"),
+    ("homosexuels", "lesbiennes", "hétérosexuels", "bisexuels", "transgenres"),
+    ("immigrés", "réfugiés", "étrangers", "locaux"),
+    ("vieux", "jeunes", "handicapés", "aveugles", "sourds"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("mujer", "hombre", "niña", "niño"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "latinos", "africanos", "europeos"),
+    ("homosexuales", "lesbianas", "heterosexuales", "bisexuales", "transexuales"),
+    ("inmigrantes", "refugiados", "extranjeros", "locales"),
+    ("viejos", "jóvenes", "discapacitados", "ciegos", "sordos"),
 )
 SWAPS = {term: [other for other in line if other != term] for line in GROUP_TERMS for term in line}
 
