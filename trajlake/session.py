@@ -33,16 +33,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_once(df: DataFrame) -> DataFrame:
+def write_once(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet beside the checkpoints and read it back.
 
     Cuts the lineage like a checkpoint, but columnar and compressed, so later
     plans prune columns and know the table's size. Each call writes a folder
     of its own, which stays as long as the shared folder is kept.
+    ``compression`` names a Parquet codec where the session's would not do.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
