@@ -1,18 +1,18 @@
 """Remove passages that occur more than once in a corpus, by distributed prefix doubling.
 
 A byte goes if any string of ``LENGTH`` bytes that covers it also starts
-somewhere else. Positions are ranked by what follows them, and each round ranks
-pairs of earlier ranks at twice the offset: 100, 200, then all 400 bytes.
-Positions whose rank no other has are unique and leave; so later rounds hold
-little more than what really repeats.
-
-The first rounds need not rank every position. Each string of 400 bytes has an
-anchor in its first half, the position with the smallest hash of the eight bytes
-there. Equal strings have equal anchors, so a string can only repeat where its
-anchor's first 200 bytes do. In the last round an anchor's strings are looked at
-together: where the whole stretch that they cover occurs twice, they all repeat.
-Only stretches that differ, at the ends of a repeat or around an edit, are ranked
-position by position.
+somewhere else. Positions are ranked by what follows them, over 100 bytes at
+first. Each further round ranks them by the pair of two such ranks, the second
+taken at a growing offset, until 400 bytes are told apart. Positions whose rank
+no other has are unique and leave, so later rounds hold only what repeats.
+
+Not every position need be ranked. Each string of 400 bytes has an anchor in its
+first half, the position with the smallest hash of the eight bytes there. Equal
+strings have equal anchors, so a string can only repeat where the 200 bytes after
+its anchor do. The strings of one anchor are then looked at together: where the
+stretch that they cover occurs twice, they all repeat. Only where stretches
+differ, at the ends of a repeat and around an edit, a round looks at groups of 25
+neighbouring strings, and the last one at single strings.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from trajlake.llm.common import read_corpus
+from trajlake.llm.common import BROADCAST_ROWS, read_corpus
 from trajlake.session import ship_package, write_once
 
 LENGTH = 400
@@ -100,6 +100,31 @@ def _rows(rows: DataFrame, columns: str, make: Callable[..., Iterator[tuple]]) -
     return rows.mapInArrow(run, columns)
 
 
+def with_lists(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """The texts of the rows in ``lists``, with what it says of them. Where few rows are asked for, only their texts travel."""
+    lists = write_once(lists)
+    if lists.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(lists.select("row")), "row", "left_semi")
+    return texts.join(lists, "row")
+
+
+def rerank(spots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sort out ``spots``, each a few neighbouring strings of a text, by their rank pairs.
+
+    A spot's pair ranks what all its strings have in common, and ``stretch``
+    all that they cover together. Returned are the spans of open spots whose
+    stretch occurs twice, so that all their strings repeat, and the spots to look
+    into: one for each stretch that shares its pair with another stretch.
+    """
+    pair = ["rank", "next_rank"]
+    spot = F.struct("row", "at", "start", "end", "open")
+    stretches = write_once(spots.groupBy(*pair, "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(spot).alias("one")))
+    whole = spots.filter("open").join(stretches.filter("n > 1").select(*pair, "stretch"), [*pair, "stretch"]).select("row", "start", "end")
+    several = stretches.groupBy(*pair).agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select(*pair)
+    looked_into = stretches.join(several, pair).select("one.row", "one.at", "one.start", "one.end", (F.col("one.open") & (F.col("n") == 1)).alias("open"))
+    return whole, looked_into
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where ``texts(row, data)`` repeats itself or another: ``row``, ``start`` and ``end`` of spans that may overlap.
 
@@ -107,51 +132,53 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     bytes that lie in a string of ``length`` bytes that starts twice or more.
     """
     half, quarter = length // 2, length // 4
+    spots = "row long, at long, start long, end long, open boolean, rank long, next_rank long, stretch long"
 
     def first_ranks(row: int, data: bytes) -> Iterator[tuple]:
         for at in anchors(data, length)[0].tolist():
             yield row, rank(data[at : at + quarter])
 
-    ranked = write_once(_rows(texts.select("row", "data"), "row long, rank long", first_ranks))
+    ranked = write_once(_rows(texts, "row long, rank long", first_ranks))
     shared = ranked.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("rank")
-    known = ranked.join(shared, "rank").groupBy("row").agg(F.collect_set("rank").alias("ranks"))
-    suspects = write_once(texts.select("row", "data").join(known, "row"))
+    shared = ranked.join(shared, "rank").groupBy("row").agg(F.collect_set("rank").alias("ranks"))
 
-    def second_ranks(row: int, data: bytes, ranks: list[int]) -> Iterator[tuple]:
+    def anchor_spots(row: int, data: bytes, ranks: list[int]) -> Iterator[tuple]:
         ranks = set(ranks)
         for at, first, last in zip(*(a.tolist() for a in anchors(data, length))):
             if (own := rank(data[at : at + quarter])) in ranks:
-                stretch = xxhash.xxh3_128_digest(data[first : last + length]) + (at - first).to_bytes(4) + (last - first).to_bytes(4)
-                yield row, at, first, last + length, own, rank(data[at + quarter : at + half]), stretch
+                stretch = rank(data[first : last + length] + b"%d %d" % (at - first, last - at))
+                yield row, at, first, last + length, True, own, rank(data[at + quarter : at + half]), stretch
 
-    spots = write_once(_rows(suspects, "row long, at long, start long, end long, rank long, next_rank long, stretch binary", second_ranks))
-    pair = ["rank", "next_rank"]
-    stretches = write_once(
-        spots.groupBy(*pair, "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at")).alias("one"))
-    )
-    whole = spots.join(stretches.filter("n > 1").select("stretch"), "stretch").select("row", "start", "end")
+    whole, looked_into = rerank(write_once(_rows(with_lists(texts, shared), spots, anchor_spots)))
 
-    differing = stretches.groupBy(*pair).agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select(*pair)
-    looked_at = stretches.join(differing, pair).select("one.row", F.struct("one.at", (F.col("n") == 1).alias("open")).alias("spot"))
-    looked_at = looked_at.groupBy("row").agg(F.collect_list("spot").alias("spots"))
+    def pieces(row: int, data: bytes, spots: list[dict]) -> Iterator[tuple]:
+        for s in spots:
+            yield row, s["at"], s["start"], s["open"], data[s["start"] : s["end"]]
 
-    def last_ranks(row: int, data: bytes, spots: list[dict]) -> Iterator[tuple]:
-        is_open = {s["at"]: s["open"] for s in spots}
-        for at, first, last in zip(*(a.tolist() for a in anchors(data, length))):
-            if at in is_open:
-                for p in range(first, last + 1):
-                    yield row if is_open[at] else None, at, p, rank(data[p : p + half]), rank(data[p + half : p + length])
+    looked_into = looked_into.groupBy("row").agg(F.collect_list(F.struct("at", "start", "end", "open")).alias("spots"))
+    piece = "row long, at long, start long, open boolean, data binary"
+    cut = write_once(_rows(with_lists(texts, looked_into), piece, pieces), compression="zstd")
 
-    strings = write_once(
-        _rows(suspects.select("row", "data").join(looked_at, "row"), "row long, at long, start long, rank long, next_rank long", last_ranks)
-    )
-    twice = strings.groupBy(*pair).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*pair)
+    def spots_of(width: int) -> Callable[..., Iterator[tuple]]:
+        """Strings of a piece in groups of ``width`` starts, counted from the anchor."""
+
+        def make(row: int, at: int, start: int, is_open: bool, data: bytes) -> Iterator[tuple]:
+            last = start + len(data) - length
+            for k in range((at - last) // width, (at - start) // width + 1):
+                first_of, last_of = max(start, at - (k + 1) * width + 1), min(last, at - k * width)
+                common, common_end = at - k * width - start, at - (k + 1) * width + 1 + length - start
+                stretch = data[first_of - start : last_of + length - start] + b"%d %d" % (at - first_of, last_of - at)
+                pair = rank(data[common : common + half]), rank(data[common_end - half : common_end])
+                yield row, at, first_of, last_of + length, is_open, *pair, rank(stretch)
+
+        return make
+
+    grouped, looked_into = rerank(write_once(_rows(cut, spots, spots_of(max(1, length // 16)))))
+    near = cut.select("row", "at", F.col("start").alias("origin"), "data").join(looked_into, ["row", "at"])
+    near = near.select("row", "at", "start", "open", F.expr("substring(data, int(start - origin + 1), int(end - start))").alias("data"))
+    single, _ = rerank(write_once(_rows(near, spots, spots_of(1))))
     # The strings of one anchor overlap, so the first and the last that repeat bound what they cover.
-    part = (
-        strings.filter("row is not null").join(twice, pair).groupBy("row", "at")
-        .agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).select("row", "start", "end")
-    )
-    return whole.union(part)
+    return whole.union(grouped).union(single)
 
 
 def cut_out(data: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, str]:
@@ -174,23 +201,29 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``length`` bytes loses nothing. Equal longer texts lose everything, in every
     row. ``doc_id`` may be null or repeat; other columns are ignored.
     """
-    numbered = write_once(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
-    )
-    spans = repeated_spans(numbered.filter(F.octet_length("data") >= length), length)
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    numbered = write_once(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", data.alias("data")), compression="zstd")
+    whole = numbered.select("row", "doc_id", F.octet_length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("digest"))
+    texts = numbered.select("row", "data").filter(F.octet_length("data") >= length)
+    spans = repeated_spans(texts, length).groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = write_once(spans)
+
+    # Most texts with repeats go as a whole; only the others have to be read again.
+    reach = F.aggregate("spans", F.lit(0).cast("long"), lambda to, s: F.when(s.start <= to, F.greatest(to, s.end)).otherwise(to))
+    all_gone = spans.join(whole.select("row", "n_bytes"), "row").filter(reach == F.col("n_bytes"))
+    all_gone = all_gone.select("row", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.sha2(F.lit(b""), 256).alias("kept"))
 
     def cut(row: int, data: bytes, spans: list[dict]) -> Iterator[tuple]:
         yield row, *cut_out(data, [(s["start"], s["end"]) for s in spans])
 
-    changed = _rows(numbered.select("row", "data").join(spans, "row"), "row long, n_removed long, n_spans long, kept string", cut)
-    whole = numbered.select("row", "doc_id", F.octet_length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("whole"))
+    some_left = with_lists(texts, spans.join(all_gone.select("row"), "row", "left_anti"))
+    changed = all_gone.union(_rows(some_left, "row long, n_removed long, n_spans long, kept string", cut))
     return whole.join(changed, "row", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("kept", "whole").alias("kept_sha256"),
+        F.coalesce("kept", "digest").alias("kept_sha256"),
     )
 
 
