@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from trajlake.llm import repeated_passages as R
+from trajlake.llm import common, repeated_passages as R
 
 
 def by_counting(texts, length):
@@ -42,7 +42,7 @@ def random_texts(seed):
 
 @pytest.mark.parametrize("length, seed", [(40, 1), (41, 2), (64, 3)])
 def test_equals_a_count_of_all_strings(make_docs, monkeypatch, length, seed):
-    monkeypatch.setattr(R, "ROWS_OUT", 100)
+    monkeypatch.setattr(common, "ROWS_OUT", 100)
     texts = random_texts(seed)
     got = R.remove_repeats(make_docs([(i, t) for i, t in enumerate(texts)]), length).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in got] == by_counting(texts, length)

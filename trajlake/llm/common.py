@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from trajlake.session import ship_package
 
@@ -16,6 +16,9 @@ BROADCAST_ROWS = 1_000_000
 #: Texts handled at once inside a task.
 SLICE_ROWS = 512
 
+#: Rows that a task hands on at once where it makes many of one.
+ROWS_OUT = 1 << 17
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -62,6 +65,29 @@ def map_texts(
     return docs.select(F.col(key), F.col(text)).mapInArrow(run, schema)
 
 
+def flat_map_rows(rows: DataFrame, columns: str, make: Callable[..., Iterator[tuple]]) -> DataFrame:
+    """The rows that ``make`` yields for each row of ``rows``, in batches of bounded size."""
+    ship_package(rows.sparkSession)
+    schema = to_arrow_schema(T.StructType.fromDDL(columns))
+
+    def pack(made: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*made), schema)], schema=schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                for row in make(*(c[i].as_py() for c in batch.columns)):
+                    made.append(row)
+                    if len(made) == ROWS_OUT:
+                        yield pack(made)
+                        made = []
+        if made:
+            yield pack(made)
+
+    return rows.mapInArrow(run, columns)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns."""
     ids = kept.select(F.col("doc_id").alias("kept_doc_id"))

@@ -21,19 +21,15 @@ import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trajlake.llm.common import BROADCAST_ROWS, read_corpus
-from trajlake.session import ship_package, write_once
+from trajlake.llm.common import BROADCAST_ROWS, flat_map_rows, read_corpus
+from trajlake.session import write_once
 
 LENGTH = 400
 #: Positions of a text looked at together, which bounds a task's memory for long texts.
 BLOCK = 1 << 20
-#: Rows that a task hands on at once.
-ROWS_OUT = 1 << 17
 
 ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,29 +73,6 @@ def rank(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
-def _rows(rows: DataFrame, columns: str, make: Callable[..., Iterator[tuple]]) -> DataFrame:
-    """The rows that ``make`` yields for each row of ``rows``, in batches of bounded size."""
-    ship_package(rows.sparkSession)
-    schema = to_arrow_schema(T.StructType.fromDDL(columns))
-
-    def pack(made: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*made), schema)], schema=schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = []
-        for batch in batches:
-            for i in range(batch.num_rows):
-                for row in make(*(c[i].as_py() for c in batch.columns)):
-                    made.append(row)
-                    if len(made) == ROWS_OUT:
-                        yield pack(made)
-                        made = []
-        if made:
-            yield pack(made)
-
-    return rows.mapInArrow(run, columns)
-
-
 def with_lists(texts: DataFrame, lists: DataFrame) -> DataFrame:
     """The texts of the rows in ``lists``, with what it says of them. Where few rows are asked for, only their texts travel."""
     lists = write_once(lists)
@@ -121,6 +94,7 @@ def rerank(spots: DataFrame) -> tuple[DataFrame, DataFrame]:
     stretches = write_once(spots.groupBy(*pair, "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(spot).alias("one")))
     whole = spots.filter("open").join(stretches.filter("n > 1").select(*pair, "stretch"), [*pair, "stretch"]).select("row", "start", "end")
     several = stretches.groupBy(*pair).agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select(*pair)
+    several = write_once(several)
     looked_into = stretches.join(several, pair).select("one.row", "one.at", "one.start", "one.end", (F.col("one.open") & (F.col("n") == 1)).alias("open"))
     return whole, looked_into
 
@@ -138,8 +112,9 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         for at in anchors(data, length)[0].tolist():
             yield row, rank(data[at : at + quarter])
 
-    ranked = write_once(_rows(texts, "row long, rank long", first_ranks))
+    ranked = write_once(flat_map_rows(texts, "row long, rank long", first_ranks))
     shared = ranked.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("rank")
+    shared = write_once(shared)
     shared = ranked.join(shared, "rank").groupBy("row").agg(F.collect_set("rank").alias("ranks"))
 
     def anchor_spots(row: int, data: bytes, ranks: list[int]) -> Iterator[tuple]:
@@ -149,7 +124,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 stretch = rank(data[first : last + length] + b"%d %d" % (at - first, last - at))
                 yield row, at, first, last + length, True, own, rank(data[at + quarter : at + half]), stretch
 
-    whole, looked_into = rerank(write_once(_rows(with_lists(texts, shared), spots, anchor_spots)))
+    whole, looked_into = rerank(write_once(flat_map_rows(with_lists(texts, shared), spots, anchor_spots)))
 
     def pieces(row: int, data: bytes, spots: list[dict]) -> Iterator[tuple]:
         for s in spots:
@@ -157,7 +132,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     looked_into = looked_into.groupBy("row").agg(F.collect_list(F.struct("at", "start", "end", "open")).alias("spots"))
     piece = "row long, at long, start long, open boolean, data binary"
-    cut = write_once(_rows(with_lists(texts, looked_into), piece, pieces), compression="zstd")
+    cut = write_once(flat_map_rows(with_lists(texts, looked_into), piece, pieces), compression="zstd")
 
     def spots_of(width: int) -> Callable[..., Iterator[tuple]]:
         """Strings of a piece in groups of ``width`` starts, counted from the anchor."""
@@ -173,10 +148,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
         return make
 
-    grouped, looked_into = rerank(write_once(_rows(cut, spots, spots_of(max(1, length // 16)))))
+    grouped, looked_into = rerank(write_once(flat_map_rows(cut, spots, spots_of(max(1, length // 16)))))
     near = cut.select("row", "at", F.col("start").alias("origin"), "data").join(looked_into, ["row", "at"])
     near = near.select("row", "at", "start", "open", F.expr("substring(data, int(start - origin + 1), int(end - start))").alias("data"))
-    single, _ = rerank(write_once(_rows(near, spots, spots_of(1))))
+    single, _ = rerank(write_once(flat_map_rows(near, spots, spots_of(1))))
     # The strings of one anchor overlap, so the first and the last that repeat bound what they cover.
     return whole.union(grouped).union(single)
 
@@ -217,7 +192,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         yield row, *cut_out(data, [(s["start"], s["end"]) for s in spans])
 
     some_left = with_lists(texts, spans.join(all_gone.select("row"), "row", "left_anti"))
-    changed = all_gone.union(_rows(some_left, "row long, n_removed long, n_spans long, kept string", cut))
+    changed = all_gone.union(flat_map_rows(some_left, "row long, n_removed long, n_spans long, kept string", cut))
     return whole.join(changed, "row", "left").select(
         "doc_id",
         "n_bytes",
