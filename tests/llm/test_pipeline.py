@@ -1,6 +1,7 @@
 """The corpus pipeline keeps what it should of a few odd documents."""
 
 import corpus_pipeline
+from trajlake.llm import language
 
 
 def test_stages_keep_one_clean_document_of_each(spark, make_docs, tmp_path):
@@ -18,3 +19,11 @@ def test_stages_keep_one_clean_document_of_each(spark, make_docs, tmp_path):
         left.append(sorted(r.doc_id for r in current.collect()))
     assert left == [[1, 2, 3, 6, 7], [2, 3, 6, 7], [2, 6, 7], [2, 7]]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "copies").collect()} <= {2, 7}
+
+
+def test_the_language_stage_follows_the_predicted_language(spark, make_docs):
+    german, english = "die ungen der schichten und verpflichtung", "the thing that was there with them"
+    docs = [(i, f"{t} {t}", lang) for i in range(20) for t, lang in ((german, "de"), (english, "en"), ("los niños que están aquí", "es"), ("il était une fois", "fr"))]
+    odd = [(100, german, None), (101, "\u6771\u4eac", None), (102, "...", "de")]
+    kept = language.keep_known_languages(spark, make_docs(docs + odd), "")
+    assert {r.doc_id: r.lang for r in kept.filter("doc_id >= 100").collect()} == {100: "de"} and kept.count() == len(docs) + 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trajlake.llm.common import broadcast_if_small, read_corpus
+from trajlake.llm.common import broadcast_if_small, drop_documents, keyed, read_corpus
 from trajlake.session import write_once
 
 SHINGLE_WORDS = 5
@@ -95,5 +95,4 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaked = find_leaks(docs, read_corpus(spark, folder, "benchmark")).select(F.col("doc_id").alias("leaked_doc_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_doc_id"], "left_anti")
+    return drop_documents(docs, find_leaks(keyed(docs), read_corpus(spark, folder, "benchmark")))

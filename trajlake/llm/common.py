@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
-from trajlake.session import ship_package
+from trajlake.session import ship_package, write_once
 
 #: Rows of a join side that may be broadcast; every such side has a few fixed-width columns.
 BROADCAST_ROWS = 1_000_000
@@ -88,7 +88,20 @@ def flat_map_rows(rows: DataFrame, columns: str, make: Callable[..., Iterator[tu
     return rows.mapInArrow(run, columns)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns."""
-    ids = kept.select(F.col("doc_id").alias("kept_doc_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_doc_id"]), "left_semi")
+def document_key() -> Column:
+    """What tells documents apart where an id may be null or repeat; null ids come last."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Only the texts, with their keys for ``doc_id``."""
+    return docs.select(document_key().alias("doc_id"), "text")
+
+
+def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` with all their columns, but without those whose key is a ``doc_id`` of ``dropped``.
+
+    Where few go, only their keys travel and no text is moved.
+    """
+    keys = write_once(dropped.select(F.col("doc_id").alias("dropped_key")).distinct())
+    return docs.join(broadcast_if_small(keys), document_key() == F.col("dropped_key"), "left_anti")

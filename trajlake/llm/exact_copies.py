@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from trajlake.llm.common import keep_documents, read_corpus
+from trajlake.llm.common import drop_documents, keyed, read_corpus
 from trajlake.session import write_once
 
 MIN_CHUNK, MAX_CHUNK = 512, 8192
@@ -40,7 +40,7 @@ def clashing_chunks(chunks: DataFrame) -> DataFrame:
     """Contents that share their hash with another, each with a name of its own."""
     shared = chunks.groupBy("hash").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).filter("low <> high")
     own = F.concat(F.hex("hash"), F.lit(":"), F.hex("digest"))
-    return chunks.join(shared, "hash", "left_semi").distinct().select("hash", "digest", own.alias("own_name"))
+    return chunks.join(shared, "hash", "left_semi").select("hash", "digest", own.alias("own_name"))
 
 
 def name_recipes(made: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def name_recipes(made: DataFrame) -> DataFrame:
     chunks = made.select("row", "doc_id", "text_sha256", F.posexplode_outer("chunks").alias("at", "chunk")).select(
         "row", "doc_id", "text_sha256", "at", "chunk.hash", "chunk.digest"
     )
-    clashes = write_once(clashing_chunks(chunks.select("hash", "digest").filter("hash is not null")))
+    # Each content once, so that a common chunk does not gather in one task.
+    clashes = write_once(clashing_chunks(chunks.select("hash", "digest").filter("hash is not null").distinct()))
     named = chunks.join(clashes, ["hash", "digest"], "left").withColumn("name", F.coalesce("own_name", F.hex("hash")))
     return (
         named.groupBy("row", "doc_id", "text_sha256")
@@ -85,5 +86,5 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without further copies of a text; rows that repeat a ``doc_id`` stay or go together."""
-    return keep_documents(docs, group_copies(docs).filter("kept"))
+    """The documents without further copies of a text; rows that repeat an id and a text stay or go together."""
+    return drop_documents(docs, group_copies(keyed(docs)).filter("doc_id <> keep_id"))

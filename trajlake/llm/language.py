@@ -9,11 +9,13 @@ spans, while single odd words do not count.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trajlake.llm.common import in_held_out_fold, map_texts, read_corpus
@@ -21,14 +23,16 @@ from trajlake.session import ship_package
 
 #: Labelled texts learned from, for each language; which ones follows from a hash of their id.
 TEXTS_PER_LANGUAGE = 5_000
-#: A word's path is kept in one byte per language.
-MAX_LANGUAGES = 256
+#: A word's path is kept in two bytes per language.
+MAX_LANGUAGES = 1 << 16
 SWITCH_PENALTY = 12.0
 #: The most that one word may speak against a language.
 WORD_LIMIT = 6.0
 #: Bytes looked at together, which bounds memory for long texts.
 BLOCK = 1 << 20
 UNKNOWN = "und"
+#: A document's language counts as told from this score on.
+MIN_SCORE = 0.3
 
 CLASSES = 64
 LETTER = np.zeros(256, dtype=np.uint8)
@@ -81,7 +85,8 @@ class LanguageModel:
             script = SCRIPT[data[at]]
             if script.any():
                 fits = self.scripts[np.maximum.reduceat(script, starts)]
-                score = np.where(fits | ~fits.any(axis=1, keepdims=True), score, -1e9)
+                # A word in a script that no language uses speaks for none.
+                score = np.where(fits, score, np.where(fits.any(axis=1, keepdims=True), -1e9, 0))
             scores.append(np.maximum(score - score.max(axis=1, keepdims=True), -WORD_LIMIT))
             sizes.append(np.diff(starts, append=len(at)))
         if not scores:
@@ -95,22 +100,22 @@ class LanguageModel:
         lowest = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
         if (gain - lowest).max() <= SWITCH_PENALTY / 2:  # no stretch gains enough to pay for a switch
             return np.full(len(scores), best)
-        total, came = [0.0] * scores.shape[1], bytearray()  # 'came': one byte per word and language
+        total, came = [0.0] * scores.shape[1], array("H")  # 'came': where each word's best paths came from
         for row in scores.tolist():
             top = max(total)
             switched, from_top = top - SWITCH_PENALTY, total.index(top)
-            came += bytes([i if t >= switched else from_top for i, t in enumerate(total)])
+            came.extend([i if t >= switched else from_top for i, t in enumerate(total)])
             total = [(t if t >= switched else switched) + s for t, s in zip(total, row)]
-        state, steps = total.index(max(total)), memoryview(came)
+        state = total.index(max(total))
         path = np.empty(len(scores), dtype=np.int64)
         for i in range(len(scores) - 1, -1, -1):
             path[i] = state
-            state = steps[i * len(total) + state]
+            state = came[i * len(total) + state]
         return path
 
     def predict(self, text: str | None) -> tuple[str, float, str]:
         """The language of most letters, how sure it is, and spans ``language:first:end`` in words."""
-        if not text or not (text.isascii() or any(map(str.isalpha, text))):
+        if not self.languages or not text or not (text.isascii() or any(map(str.isalpha, text))):
             return UNKNOWN, 0.0, ""
         scores, sizes = self.word_scores(text)
         if not len(scores):
@@ -163,7 +168,8 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``lang_pred``, ``score`` (0 to 1) and ``spans`` of every text.
 
-    A null text or one without a letter is ``und`` with score 0. Repeated rows
+    A null text or one without a letter is ``und`` with score 0, and so is every
+    text if there was no labelled one to learn from. Repeated rows
     each get their result; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -179,13 +185,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without those in which no language can be told: null texts and texts without a letter."""
+    """The documents whose language can be told, which also becomes their ``lang`` where that was null.
+
+    Those that go are null texts, texts without a letter, and texts of which the
+    likeliest language has a score under ``MIN_SCORE``: their letters fit no
+    language that the labelled documents taught, or fit many alike.
+    """
     shared = spark.sparkContext.broadcast(learn_languages(docs))
     ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            yield batch.filter(pa.array([shared.value.predict(t)[0] != UNKNOWN for t in texts]))
+            found = [shared.value.predict(t) for t in batch.column("text").to_pylist()]
+            at = batch.schema.get_field_index("lang")
+            lang = pc.coalesce(batch.column(at), pa.array([f[0] for f in found], batch.schema.field(at).type))
+            told = pa.array([f[0] != UNKNOWN and f[1] >= MIN_SCORE for f in found], pa.bool_())
+            yield batch.set_column(at, batch.schema.field(at), lang).filter(told)
 
     return docs.mapInArrow(run, docs.schema)

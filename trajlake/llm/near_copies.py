@@ -26,7 +26,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from trajlake.llm.common import keep_documents, map_texts, read_corpus
+from trajlake.llm.common import drop_documents, keyed, map_texts, read_corpus
 from trajlake.llm.components import connected_components
 from trajlake.session import ship_package, write_once
 
@@ -121,5 +121,8 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with one of each group of near copies, that of the smallest ``doc_id``."""
-    return keep_documents(docs, group_near_copies(docs).filter("doc_id = component_id"))
+    """The documents with one of each group of near copies, that of the smallest ``doc_id``.
+
+    Rows that repeat an id and a text stay or go together.
+    """
+    return drop_documents(docs, group_near_copies(keyed(docs)).filter("doc_id <> component_id"))

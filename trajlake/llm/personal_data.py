@@ -75,7 +75,7 @@ DISGUISED = re.compile(f"[{ranges(sorted(PLAIN))}]")
 HIDDEN = re.compile(f"[{INVISIBLE}]+")
 
 AT, DOT = "at|arroba|arobase", "dot|punkt|punto|point"
-BRACKETED = re.compile(rf"[\[({{<]\s*(?:({AT}|@)|({DOT}|\.))\s*[\])}}>]\s*", re.IGNORECASE)
+BRACKETED = re.compile(rf"[\[({{<]\s*+(?:({AT}|@)|({DOT}|\.))\s*+[\])}}>]\s*", re.IGNORECASE)
 #: Endings that make "name at host dot ending" an address wherever it stands.
 ENDINGS = "com|org|net|edu|gov|info|biz|io|co|dev|app|de|fr|es|nl|uk|us|eu|ch|ca|au"
 OTHER_ENDINGS = "|".join(sorted(set(TOP_LEVEL_DOMAINS) - set(ENDINGS.split("|")), key=len, reverse=True))
@@ -83,14 +83,15 @@ OTHER_ENDINGS = "|".join(sorted(set(TOP_LEVEL_DOMAINS) - set(ENDINGS.split("|"))
 WORD_ENDINGS = frozenset("am as at be by do got here how in is it la like ma me my new no now one pm so to you".split())
 #: "At this point AI ..." is prose, whatever the ending.
 POINTERS = frozenset("a any each every no one some that the this what which".split())
-SPOKEN_HOST = rf"[A-Za-z0-9-]+(?:\s+(?:{DOT})\s+[A-Za-z0-9-]+)*\s+(?:{DOT})\s+"
+SPOKEN_HOST = rf"[A-Za-z0-9-]++(?:\s++(?:{DOT})\s++[A-Za-z0-9-]++)*\s++(?:{DOT})\s++"
 SPOKEN_MAIL = re.compile(
-    rf"(?<=[A-Za-z0-9])\s+({AT})\s+(?:(?={SPOKEN_HOST}(?:{ENDINGS})\b)|(?=({SPOKEN_HOST})({OTHER_ENDINGS})\b))", re.IGNORECASE
+    rf"(?<=[A-Za-z0-9])\s++({AT})\s++(?:(?={SPOKEN_HOST}(?:{ENDINGS})\b)|(?=({SPOKEN_HOST})({OTHER_ENDINGS})\b))", re.IGNORECASE
 )
-SPOKEN_DOT = re.compile(rf"([A-Za-z0-9_-]+)(\s+(?:{DOT})\s+)(?=[A-Za-z0-9])", re.IGNORECASE)
-DOT_BEFORE = re.compile(rf"\s+(?:{DOT})\s+(?=[A-Za-z0-9_-]+\Z)", re.IGNORECASE)
+SPOKEN_DOT = re.compile(rf"([A-Za-z0-9_-]++)(\s++(?:{DOT})\s++)(?=[A-Za-z0-9])", re.IGNORECASE)
+DOT_IN_NUMBER = re.compile(rf"(?<=[0-9])\s++(?:{DOT})\s++(?=[0-9])", re.IGNORECASE)
+DOT_BEFORE = re.compile(rf"\s++(?:{DOT})\s++(?=[A-Za-z0-9_-]+\Z)", re.IGNORECASE)
 # "jane.doe at example.org": only a name with a dot, underscore, plus or digit inside is no prose.
-HALF_SPOKEN = re.compile(rf"\s+(?:{AT})\s+(?=[A-Za-z0-9-]+\.[A-Za-z0-9])", re.IGNORECASE)
+HALF_SPOKEN = re.compile(rf"(?<=\S)\s++(?:{AT})\s++(?=[A-Za-z0-9-]+\.[A-Za-z0-9])", re.IGNORECASE)
 NAME_BEFORE = re.compile(r"[A-Za-z0-9]+[0-9._+]+[A-Za-z0-9]+\Z")
 NUMBERED_BEFORE = re.compile(r"[A-Za-z][0-9]+\Z")
 
@@ -109,8 +110,8 @@ DIGIT_WORDS = {
 }
 LETTERS = re.compile(r"[^\W\d_]+")
 WORD = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-# The digits around are plain or spelled; at least three spelled ones follow each other.
-SPELLED = re.compile(rf"\b{WORD}(?:[\s,-]+{WORD}){{2,}}\b", re.IGNORECASE)
+# At least three digits follow each other; the first is spelled, the others may be plain.
+SPELLED = re.compile(rf"\b{WORD}(?:[\s,-]++(?:{WORD}|[0-9])\b){{2,}}", re.IGNORECASE)
 SPELLED_WORD = re.compile(rf"\b({WORD})\b[\s,-]*", re.IGNORECASE)
 PLUS_BEFORE = re.compile(r"\bplus[\s,-]+\Z", re.IGNORECASE)
 LONG_NUMBER = re.compile(r"[0-9](?:[\x20().-]{0,2}[0-9]){8,14}(?![\x20().-]{0,2}[0-9])")
@@ -209,6 +210,7 @@ def mail_edits(text: str, low: str) -> list[tuple[int, int, str]]:
             while dot := DOT_BEFORE.search(text, max(0, before - 80), before):
                 edits.append((dot.start(), dot.end(), "."))
                 before = dot.start()
+        edits += [(m.start(), m.end(), ".") for m in DOT_IN_NUMBER.finditer(text)]
     for m in HALF_SPOKEN.finditer(text):
         if NAME_BEFORE.search(text, max(0, m.start() - 80), m.start()):
             edits.append((m.start(), m.end(), "@"))

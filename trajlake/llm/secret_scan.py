@@ -4,8 +4,7 @@ Three plain patterns report assignments (``password = ...``), access key ids
 and long hex strings. Beyond them, every base64 or hex run that is long enough
 for a secret is decoded and reported only if the bytes parse: a DER private key
 whose nested lengths all fit, an OpenSSH key container, a signed token whose
-header names an algorithm, or text that itself holds an assignment or an access
-key id.
+header names an algorithm, or text that itself holds a secret, encoded again or not.
 """
 
 from __future__ import annotations
@@ -34,12 +33,16 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPE = r"\\++(?:[nrt]|u00(?:0[AaDd]|3[Dd]))?+"
 ESCAPES = re.compile(ESCAPE)
 PEM = re.compile(rf"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|{ESCAPE})++)-----END \1PRIVATE KEY-----")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# Only the first "eyJ" of a run can begin a token; encoded lists of objects repeat it many times.
+SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?=eyJ))([A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+)")
 # The shortest secret that is reported, "token=" and eight characters, has 14 bytes: 19 base64 or 28 hex digits.
 # The letter of an escaped line end before a run is no part of it.
 BASE64_RUN = re.compile(r"(?:(?<=\\)[nrt])?+([A-Za-z0-9+/_-]{19,}={0,2})")
 HEX_RUN = re.compile(r"([0-9A-Fa-f]{28,})")
 
+#: How often a secret may be encoded over.
+MAX_DEPTH = 3
+
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 
 
@@ -111,15 +114,17 @@ def is_signed_token(run: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
-def what_it_holds(data: bytes | None) -> str | None:
-    """The kind of secret that decoded bytes hold, if any."""
+def what_it_holds(data: bytes | None, depth: int = 1) -> str | None:
+    """The kind of secret that decoded bytes hold, if any; text is searched for encoded secrets to the given depth."""
     if not data:
         return None
     if is_der_private_key(data) or is_openssh_private_key(data):
         return "private_key"
-    if data.isascii() and base_spans(data.decode("ascii"), hex_too=False):
-        return "encoded_secret"
-    return None
+    try:
+        text = data.decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    return "encoded_secret" if base_spans(text, hex_too=False) or confirmed_spans(text, depth) else None
 
 
 def base_spans(text: str, hex_too: bool = True) -> list[tuple[int, str, int]]:
@@ -133,18 +138,23 @@ def base_spans(text: str, hex_too: bool = True) -> list[tuple[int, str, int]]:
     return spans
 
 
-def confirmed_spans(text: str) -> list[tuple[int, str, int]]:
-    """Encoded secrets whose decoded bytes parse; overlapping candidates report once."""
+def confirmed_spans(text: str, depth: int = MAX_DEPTH) -> list[tuple[int, str, int]]:
+    """Encoded secrets whose decoded bytes parse; overlapping candidates report once.
+
+    At depth 0, keys and tokens are confirmed but nothing else is decoded.
+    """
     spans = []
     if "PRIVATE KEY-----" in text:
         spans += [(m.start(), "private_key", m.end()) for m in PEM.finditer(text) if what_it_holds(decode_base64(ESCAPES.sub("", m[2]))) == "private_key"]
     if "eyJ" in text:
-        spans += [(m.start(), "signed_token", m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+        spans += [(m.start(1), "signed_token", m.end(1)) for m in SIGNED.finditer(text) if is_signed_token(m[1])]
+    if not depth:
+        return spans
     taken = [(s, e) for s, _, e in spans]
     for pattern, decode in ((HEX_RUN, lambda run: bytes.fromhex(run[: len(run) // 2 * 2])), (BASE64_RUN, decode_base64)):
         for m in pattern.finditer(text):
             start, end = m.span(1)
-            if not any(s < end and start < e for s, e in taken) and (kind := what_it_holds(decode(m[1]))):
+            if not any(s < end and start < e for s, e in taken) and (kind := what_it_holds(decode(m[1]), depth - 1)):
                 spans.append((start, kind, end))
                 taken.append((start, end))
     return spans

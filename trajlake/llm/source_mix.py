@@ -118,7 +118,7 @@ def deal(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     shows the slice where the extra copies end; only its documents are ranked.
     What is then still missing goes to the one further document that fits it best.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id", "row")
+    order = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
     placed = sized.withColumn("order", order).withColumn("slice", F.pmod("order", F.lit(SLICES)))
     slices = placed.groupBy("members", "slice").agg(F.sum("size").alias("slice_size"))
     before = Window.partitionBy("members").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -136,10 +136,10 @@ def deal(sized: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
         .withColumn("more", (F.col("before") + F.col("size") <= F.col("extra")).cast("int"))
     )
     rest = whole.filter(~(ends & (F.col("before") < F.col("extra")))).withColumn("more", (~ends).cast("int"))
-    columns = ["row", "doc_id", "size", "members", "copies", "more", "extra"]
+    columns = ["row", "doc_id", "order", "size", "members", "copies", "more", "extra"]
     dealt = write_once(rest.select(columns).union(cut.select(columns)))
     gaps = dealt.groupBy(F.col("members").alias("short")).agg((F.max("extra") - F.sum(F.col("size") * F.col("more"))).alias("gap"))
-    misses = F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), F.xxhash64(F.lit(seed), "doc_id", "row"), "row")
+    misses = F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), "order", "row")
     unused = dealt.filter("more = 0").join(F.broadcast(gaps), F.col("members").eqNullSafe(F.col("short")))
     best = unused.groupBy("members", "gap").agg(F.min(misses).alias("best")).filter("best.miss < gap").select(F.col("best.row").alias("last"))
     more = F.col("more") + F.col("last").isNotNull().cast("int")
@@ -159,11 +159,12 @@ def mix_sources(
     ``target``, summed over the row's sources. Whole documents are taken, so a
     source meets its target up to what no single document fills. Null, empty and blank texts
     have size 0 and, with nothing to give, may or may not be taken. Repeated
-    rows are dealt out one by one; the same seed deals the same way again.
+    rows are dealt out one by one. The same seed deals the same way again, however
+    the rows are stored.
     """
     sized = write_once(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", word_count(F.col("text")).alias("size"), F.array_sort(F.array_distinct(sources)).alias("members")
+            F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), word_count(F.col("text")).alias("size"), F.array_sort(F.array_distinct(sources)).alias("members")
         )
     )
     spark = docs.sparkSession
