@@ -43,7 +43,7 @@ def test_format_checks(spark):
         "ok": doc([]),
     })
     got = {r.key.split("/")[2]: r.error for r in check_manifest_format(m).collect()}
-    assert got == {"kind": "unsupported format kind JSONL.zstd", "fmt": "unsupported session format version 1", "ok": None}
+    assert got == {"kind": "unsupported artifact format JSONL.zstd", "fmt": "unsupported session format version 1 (expected 0)", "ok": None}
 
 
 def test_tiling_in_array_order(spark):
@@ -79,7 +79,9 @@ def test_objects_and_audit_order(spark):
     assert v2[("ok", 1)] == ("missing", None) and v2[("ok", 0)] == ("size", 2)
     audit = {r.session_id: (r.check, r.error) for r in audit_archive_integrity(m, objects2).collect()}
     assert audit["v2"] == ("version", "unsupported version 2")
-    assert audit["missing"] == ("objects", "segment 0 size")
+    assert audit["missing"] == ("objects", "segment p/proj/s/0-3 is 2 bytes, manifest says 3")
+    gone = audit_archive_integrity(m, spark.createDataFrame([], OBJECTS)).filter("session_id = 'ok'").first()
+    assert (gone.check, gone.error) == ("objects", "segment p/proj/s/0-3 is missing")
 
 
 def test_merge_is_idempotent(spark):

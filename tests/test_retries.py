@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trajlake.operators.log import is_json_object
-from trajlake.operators.observations import shrunk_after_shipping
+from trajlake.operators.observations import detect_regression, shrunk_after_shipping
 from trajlake.operators.parts import archive_event_parts
 from trajlake.operators.restore import _restore_writer
 
@@ -38,6 +38,12 @@ def test_growth_is_no_conflict_but_a_shrink_is(spark):
     columns = "session_id string, project_dir string, uploaded_offset long, last_size long, last_mtime_ns long, dormant boolean, conflicted boolean"
     got = {r.session_id: r.conflicted for r in shrunk_after_shipping(observations, spark.createDataFrame(progress, columns)).collect()}
     assert got == {"grows": False, "shrinks": True, "stored": True, "short": True, "new": False}
+    flags = {}
+    for r in detect_regression(observations, spark.createDataFrame(progress, columns)).orderBy("observed_at").collect():
+        flags.setdefault(r.path.split("/")[3], []).append(r.conflicted)
+    assert flags == {
+        "grows": [False] * 4, "shrinks": [False, False, True, True], "stored": [False] * 2, "short": [True] * 2, "new": [False],
+    }
 
 
 def test_only_whole_json_objects_are_valid(spark):

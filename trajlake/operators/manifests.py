@@ -101,9 +101,9 @@ def select_sessions(manifests_read: DataFrame, ids: DataFrame) -> DataFrame:
 def check_manifest_format(readable: DataFrame, session_format_version: int = SESSION_FORMAT_VERSION) -> DataFrame:
     """Format errors of readable manifests: a foreign kind, then a foreign session format."""
     error = (
-        F.when(F.coalesce(F.col("kind") != FORMAT_KIND, F.lit(True)), F.concat(F.lit("unsupported format kind "), _js(F.col("kind"))))
+        F.when(F.coalesce(F.col("kind") != FORMAT_KIND, F.lit(True)), F.concat(F.lit("unsupported artifact format "), _js(F.col("kind"))))
         .when(F.coalesce(F.col("session_format_version") != session_format_version, F.lit(True)),
-              F.concat(F.lit("unsupported session format version "), _js(F.col("session_format_version"))))
+              F.concat(F.lit("unsupported session format version "), _js(F.col("session_format_version")), F.lit(f" (expected {session_format_version})")))
     )
     return readable.filter(F.col("error").isNull()).select("key", error.alias("error"))
 
@@ -169,14 +169,12 @@ def audit_archive_integrity(manifests_read: DataFrame, stored: DataFrame, sessio
     readable = manifests_read.filter(F.col("error").isNull())
     fmt = check_manifest_format(readable, session_format_version).select("key", F.col("error").alias("_fmt"))
     tiling = check_segment_tiling(readable).select("key", F.col("error").alias("_tile"))
-    objs = (
-        verify_segment_objects(readable, stored)
-        .groupBy("key")
-        .agg(F.min_by(F.concat(F.lit("segment "), F.col("pos").cast("string"), F.lit(" "), F.col("problem")), F.col("pos")).alias("_obj"))
-    )
-    j = manifests_read.select("key", "project_dir", "session_id", F.col("error").alias("_read")).join(fmt, "key", "left").join(tiling, "key", "left").join(objs, "key", "left")
+    size = F.concat(F.lit(" is "), F.col("stored_bytes").cast("string"), F.lit(" bytes, manifest says "), _js(F.col("listed_bytes")))
+    fault = F.concat(F.lit("segment "), _js(F.col("segment_key")), F.when(F.col("problem") == "missing", " is missing").otherwise(size))
+    objs = verify_segment_objects(readable, stored).groupBy("key").agg(F.min_by(fault, "pos").alias("_obj"))
+    j = manifests_read.select("key", "project_dir", "session_id", "kind", F.col("error").alias("_read")).join(fmt, "key", "left").join(tiling, "key", "left").join(objs, "key", "left")
     read_check = F.when(F.col("_read").startswith("unsupported version"), F.lit("version")).otherwise(F.lit("json"))
-    fmt_check = F.when(F.col("_fmt").startswith("unsupported format kind"), F.lit("kind")).otherwise(F.lit("format"))
+    fmt_check = F.when(_neq(F.col("kind"), F.lit(FORMAT_KIND)), F.lit("kind")).otherwise(F.lit("format"))
     check = (
         F.when(F.col("_read").isNotNull(), read_check)
         .when(F.col("_fmt").isNotNull(), fmt_check)

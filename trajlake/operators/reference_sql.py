@@ -186,10 +186,12 @@ g AS (SELECT project_dir, session_id, max(uploaded_offset) AS uploaded_offset FR
 j AS (
   SELECT p.*, coalesce(g.uploaded_offset, 0) AS uploaded_offset
   FROM p LEFT JOIN g ON g.project_dir = string_split(p.path, '/')[-3] AND g.session_id = string_split(p.path, '/')[-2]
+), reached AS (
+  SELECT *, min(observed_at) FILTER (WHERE size_bytes >= uploaded_offset) OVER (PARTITION BY path) AS reached_at FROM j
 )
 SELECT path, timezone('UTC', observed_at) AS observed_at, size_bytes, uploaded_offset,
-       bool_or(size_bytes < uploaded_offset) OVER (PARTITION BY path ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS conflicted
-FROM j
+       bool_or(size_bytes < uploaded_offset AND observed_at >= coalesce(reached_at, observed_at)) OVER (PARTITION BY path ORDER BY observed_at ROWS UNBOUNDED PRECEDING) AS conflicted
+FROM reached
 """
 
 # Manifests at prefix/project/session/_manifest.json with their read error.
@@ -221,9 +223,9 @@ WITH k AS (
 ), fmt AS (
   SELECT key,
          CASE WHEN doc.format.kind IS DISTINCT FROM 'jsonl.zstd'
-                THEN 'unsupported format kind ' || coalesce(doc.format.kind, 'undefined')
+                THEN 'unsupported artifact format ' || coalesce(doc.format.kind, 'undefined')
               WHEN doc.format.sessionFormatVersion IS DISTINCT FROM 0
-                THEN 'unsupported session format version ' || coalesce(CAST(doc.format.sessionFormatVersion AS VARCHAR), 'undefined')
+                THEN 'unsupported session format version ' || coalesce(CAST(doc.format.sessionFormatVersion AS VARCHAR), 'undefined') || ' (expected 0)'
          END AS error
   FROM d
 ), first_bad AS (
@@ -270,12 +272,14 @@ WHERE object_key LIKE '%.jsonl.zstd' AND object_key NOT IN (SELECT seg_key FROM
 # First problem of every manifest: read, format, tiling, then objects.
 ARCHIVE_AUDIT_SQL = _MANIFESTS + """
 , first_obj AS (
-  SELECT key, 'segment ' || pos || ' ' || problem AS error
+  SELECT key, 'segment ' || coalesce(seg_key, 'undefined')
+              || CASE WHEN problem = 'missing' THEN ' is missing'
+                      ELSE ' is ' || stored_bytes || ' bytes, manifest says ' || coalesce(CAST(listed_bytes AS VARCHAR), 'undefined') END AS error
   FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos) AS rn FROM objects) WHERE rn = 1
 )
 SELECT r.project_dir, r.session_id,
        CASE WHEN r.error IS NOT NULL THEN CASE WHEN r.error LIKE 'unsupported version%' THEN 'version' ELSE 'json' END
-            WHEN fmt.error IS NOT NULL THEN CASE WHEN fmt.error LIKE 'unsupported format kind%' THEN 'kind' ELSE 'format' END
+            WHEN fmt.error IS NOT NULL THEN CASE WHEN fmt.error LIKE 'unsupported artifact format%' THEN 'kind' ELSE 'format' END
             WHEN tiling.error IS NOT NULL THEN 'tiling'
             WHEN first_obj.error IS NOT NULL THEN 'objects' END AS "check",
        coalesce(r.error, fmt.error, tiling.error, first_obj.error) AS error
@@ -348,8 +352,10 @@ k AS (
          CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.step') AS BIGINT) END AS step,
          CASE WHEN valid THEN json_extract_string(data, '$.provider') END AS provider,
          CASE WHEN valid THEN json_extract_string(data, '$.model') END AS model,
-         CASE WHEN valid THEN json_extract_string(data, '$.chunk.type') END AS chunk_type,
-         CASE WHEN valid THEN CASE WHEN json_extract_string(data, '$.chunk.type') = 'tool_call'
+         CASE WHEN valid THEN CASE json_extract_string(data, '$.chunk.type')
+                         WHEN 'text-delta' THEN 'text' WHEN 'reasoning-delta' THEN 'reasoning' WHEN 'tool-call-delta' THEN 'tool_call'
+                         ELSE json_extract_string(data, '$.chunk.type') END END AS chunk_type,
+         CASE WHEN valid THEN CASE WHEN json_extract_string(data, '$.chunk.type') IN ('tool_call', 'tool-call-delta')
                                    THEN json_extract_string(data, '$.chunk.argumentsDelta')
                                    ELSE json_extract_string(data, '$.chunk.text') END END AS chunk_text,
          CASE WHEN valid THEN TRY_CAST(json_extract(data, '$.usage.inputTokens') AS BIGINT) END AS input_tokens,
@@ -901,7 +907,9 @@ SELECT *, CAST(length(body) + length(regexp_replace(body, '[^\\x{10000}-\\x{10FF
 # Audit errors and each valid manifest's remote log: its segment objects concatenated in array order.
 _REMOTE_LOGS = _MANIFESTS + """
 , first_obj AS (
-  SELECT key, 'segment ' || pos || ' ' || problem AS error
+  SELECT key, 'segment ' || coalesce(seg_key, 'undefined')
+              || CASE WHEN problem = 'missing' THEN ' is missing'
+                      ELSE ' is ' || stored_bytes || ' bytes, manifest says ' || coalesce(CAST(listed_bytes AS VARCHAR), 'undefined') END AS error
   FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos) AS rn FROM objects) WHERE rn = 1
 ), audit AS (
   SELECT r.key, r.project_dir, r.session_id, coalesce(r.error, fmt.error, tiling.error, first_obj.error) AS error

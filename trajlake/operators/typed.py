@@ -33,6 +33,9 @@ REQUIRED_FIELDS = {
     "request/context": [],
 }
 
+# Chunk types occur under two names; these become the short ones.
+LONG_CHUNK_TYPES = {"text-delta": "text", "reasoning-delta": "reasoning", "tool-call-delta": "tool_call"}
+
 TYPED_COLUMNS = [
     "cwd", "session_id", "seq", "time", "type", "turn", "step", "provider", "model",
     "chunk_type", "chunk_units", "input_tokens", "output_tokens", "cache_read_tokens",
@@ -81,7 +84,10 @@ def flatten(parsed: DataFrame, extra: list | None = None) -> DataFrame:
         return _field(col, path)
 
     first = F.get(j("message.content"), 0)
-    chunk_src = F.when(j("chunk.type") == "tool_call", j("chunk.argumentsDelta")).otherwise(j("chunk.text"))
+    chunk_type = j("chunk.type")
+    for long, short in LONG_CHUNK_TYPES.items():
+        chunk_type = F.when(j("chunk.type") == long, short).otherwise(chunk_type)
+    chunk_src = F.when(chunk_type == "tool_call", j("chunk.argumentsDelta")).otherwise(j("chunk.text"))
     return parsed.select(
         "cwd",
         "session_id",
@@ -92,7 +98,7 @@ def flatten(parsed: DataFrame, extra: list | None = None) -> DataFrame:
         j("step").alias("step"),
         j("provider").alias("provider"),
         j("model").alias("model"),
-        j("chunk.type").alias("chunk_type"),
+        chunk_type.alias("chunk_type"),
         utf16_units(chunk_src).alias("chunk_units"),
         j("usage.inputTokens").alias("input_tokens"),
         j("usage.outputTokens").alias("output_tokens"),
