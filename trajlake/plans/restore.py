@@ -39,6 +39,12 @@ def resume_points(spark: SparkSession, tables: str, writer_id: str = DEFAULT_WRI
     return j.withColumn("conflicted", F.coalesce(F.col("_reg"), F.lit(False))).drop("_reg")
 
 
+def read_segment_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Events of every soundly archived session, read from its segment objects."""
+    events = FR.read_segment_events(_manifests(spark, tables), read_table(spark, tables, "stored_objects"))
+    return events.select("project_dir", "session_id", "line_no", "header_id", "cwd", "seq", "time", "type", "data")
+
+
 def plan_segments(
     spark: SparkSession, tables: str, now_ms: int = DEFAULT_NOW_MS, segment_bytes: int = FR.SEGMENT_BYTES,
     max_delay_ms: int = FR.MAX_DELAY_MS, dormant_after_ms: int = O.DORMANT_AFTER_MS, final: bool = False,

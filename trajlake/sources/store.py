@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, functions as F
 
 NDJSON = "application/x-ndjson"
 
@@ -89,3 +90,11 @@ def put_batches(store: str, key_col: str = "key", body_col: str = "body", conten
             )
 
     return run
+
+
+def put_all(objects: DataFrame, store: str, content_type: str | None = NDJSON) -> None:
+    """Put each row's ``body`` at its ``key``, and raise an error at the end if any put failed."""
+    receipts = objects.select("key", "body").mapInArrow(put_batches(store, content_type=content_type), RECEIPT_SCHEMA)
+    failed, example = receipts.agg(F.count_if(~F.col("ok")), F.max(F.when(~F.col("ok"), F.concat_ws(": ", "key", "error")))).first()
+    if failed:
+        raise OSError(f"{failed} objects could not be stored, such as {example}")
