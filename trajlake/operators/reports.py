@@ -295,3 +295,50 @@ def session_id_collisions(log: DataFrame) -> DataFrame:
         )
         .filter(F.col("n_cwds") > 1)
     )
+
+
+def delegation_tree_usage(spans: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Turns, tool calls and tokens of each root session with all that it delegated to.
+
+    A session without a header, or in a cyclic chain, is a root of its own.
+    Every session adds to one tree, so the trees' tokens are those of all spans.
+    """
+    is_chat, is_tool = F.col("name") == "chat", F.col("name") == "execute_tool"
+    tokens = lambda c: F.sum(F.when(is_chat, F.coalesce(c, F.lit(0))).otherwise(0)).cast("bigint").alias(c)
+    used = spans.groupBy(*SESSION_KEY).agg(
+        F.count_if(F.col("name") == "gen_ai.turn").alias("turns"), F.count_if(is_tool).alias("tools"),
+        F.count_if(is_tool & (F.col("status_code") == "ERROR")).alias("failed_tools"), tokens("input_tokens"), tokens("output_tokens"),
+    )
+    alone = F.coalesce("cyclic", F.lit(True))
+    both = join_on(lineage.select(*SESSION_KEY, "root_id", "depth", "cyclic"), used, SESSION_KEY, "full").select(
+        F.when(alone, F.col("session_id")).otherwise(F.col("root_id")).alias("root_id"), F.when(alone, 0).otherwise(F.col("depth")).alias("depth"),
+        "turns", "tools", "failed_tools", "input_tokens", "output_tokens",
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return both.groupBy("root_id").agg(
+        F.count(F.lit(1)).alias("sessions"), F.max("depth").cast("int").alias("max_depth"),
+        *[total(c).alias(c) for c in ("turns", "tools", "failed_tools", "input_tokens", "output_tokens")],
+        total(F.when(F.col("depth") > 0, F.col("output_tokens"))).alias("delegated_output_tokens"),
+    )
+
+
+# Usage per delegation tree, over tables ``spans`` and ``lineage``.
+DELEGATION_TREES_SQL = """
+WITH s AS (
+  SELECT coalesce('c' || cwd, 'n') AS c, session_id, count(*) FILTER (WHERE name = 'gen_ai.turn') AS turns,
+         count(*) FILTER (WHERE name = 'execute_tool') AS tools,
+         count(*) FILTER (WHERE name = 'execute_tool' AND status_code = 'ERROR') AS failed,
+         coalesce(sum(input_tokens) FILTER (WHERE name = 'chat'), 0) AS i, coalesce(sum(output_tokens) FILTER (WHERE name = 'chat'), 0) AS o
+  FROM spans GROUP BY ALL
+), l AS (
+  SELECT coalesce('c' || cwd, 'n') AS c, session_id, CASE WHEN cyclic THEN session_id ELSE root_id END AS root_id,
+         CASE WHEN cyclic THEN 0 ELSE depth END AS depth
+  FROM lineage
+)
+SELECT coalesce(l.root_id, s.session_id) AS root_id, count(*) AS sessions, max(coalesce(l.depth, 0)) AS max_depth,
+       coalesce(sum(turns), 0) AS turns, coalesce(sum(tools), 0) AS tools, coalesce(sum(failed), 0) AS failed_tools,
+       coalesce(sum(i), 0) AS input_tokens, coalesce(sum(o), 0) AS output_tokens,
+       coalesce(sum(o) FILTER (WHERE l.depth > 0), 0) AS delegated_output_tokens
+FROM l FULL JOIN s ON s.c = l.c AND s.session_id = l.session_id
+GROUP BY 1
+"""

@@ -119,3 +119,8 @@ def session_lineage(spark: SparkSession, tables: str) -> DataFrame:
 def session_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """Session ids used under more than one cwd, with their event counts."""
     return R.session_id_collisions(load_log(spark, tables))
+
+
+def delegation_tree_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """Tokens, turns and tool calls per root session with all its sub-agent sessions."""
+    return R.delegation_tree_usage(_spans(spark, tables), session_lineage(spark, tables))

@@ -185,6 +185,16 @@ SEGMENT = T.StructType(
     ]
 )
 
+LOG_GROWTH = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("observed_at", T.TimestampType()),
+        T.StructField("kept_bytes", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("mtime_ns", T.LongType()),
+    ]
+)
+
 TABLES = {
     "agent_events": AGENT_EVENTS,
     "session_headers": SESSION_HEADERS,
@@ -193,4 +203,5 @@ TABLES = {
     "archive_manifests": ARCHIVE_MANIFESTS,
     "ship_progress": SHIP_PROGRESS,
     "artifact_observations": ARTIFACT_OBSERVATIONS,
+    "log_growth": LOG_GROWTH,
 }

@@ -37,9 +37,14 @@ def put_object(fs: pafs.FileSystem, path: str, body: bytes, content_type: str |
     meta = {"Content-Type": content_type} if content_type else None
     if isinstance(fs, pafs.LocalFileSystem):
         tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
-        with fs.open_output_stream(tmp) as out:
-            out.write(body)
-        fs.move(tmp, path)
+        try:
+            with fs.open_output_stream(tmp) as out:
+                out.write(body)
+            fs.move(tmp, path)
+        except OSError:
+            if fs.get_file_info(tmp).type == pafs.FileType.File:
+                fs.delete_file(tmp)
+            raise
     else:
         with fs.open_output_stream(path, metadata=meta) as out:
             out.write(body)
