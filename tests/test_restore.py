@@ -3,8 +3,14 @@
 import json
 import os
 
+import pyarrow as pa
+
+from tests.conftest import tables
 from trajlake.operators.manifests import read_manifests
-from trajlake.operators.restore import assemble_artifacts, plan_session_restore, restore_sessions, restore_summary
+from trajlake.operators.restore import _restore_writer, assemble_artifacts, plan_session_restore, restore_sessions, restore_summary
+from trajlake.plans.archive import select_sessions
+from trajlake.plans.restore import plan_session_restore as plan_all
+from trajlake.plans.shipping import restore_archived_sessions
 
 MANIFESTS = "object_key string, body string, last_modified timestamp"
 OBJECTS = "object_key string, content binary, last_modified timestamp"
@@ -75,3 +81,22 @@ def test_effects_and_rerun(spark, tmp_path):
     )
     again = {r.session_id: r.status for r in plan_session_restore(m, objects, again_arts, root).collect()}
     assert again["absent"] == again["prefix"] == again["forked"] == "skipped"
+
+
+def test_only_chosen_sessions_are_restored(spark, tmp_path):
+    folder, root = tables("odd"), str(tmp_path)
+    plan = {r.session_id: r for r in plan_all(spark, folder).filter("status <> 'error' and bytes > 0").collect()}
+    chosen = sorted(plan)[:2]
+    done = restore_archived_sessions(spark, folder, root, 1, ids=[*chosen, "no such session"]).collect()
+    assert sorted((r.session_id, r.status) for r in done) == [(sid, "restored") for sid in chosen]
+    assert sorted(os.listdir(os.path.join(root, plan[s].project_dir)).count(s) for s in chosen) == [1, 1]
+    assert sum(len(files) for _, _, files in os.walk(root)) == 2
+    assert {r.session_id for r in select_sessions(spark, folder, chosen).collect()} == set(chosen)
+
+
+def test_a_local_file_that_shrank_is_left_alone(tmp_path):
+    target = tmp_path / "session.jsonl.zstd"
+    target.write_bytes(b"abc")
+    rows = {"key": ["k"], "target": [str(target)], "action": ["append"], "skip": [5], "content": [b"abcdefgh"]}
+    done = next(iter(_restore_writer(1)(iter([pa.RecordBatch.from_pydict(rows)])))).to_pylist()
+    assert done[0]["outcome"] == "raced" and target.read_bytes() == b"abc" and os.listdir(tmp_path) == [target.name]

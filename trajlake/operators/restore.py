@@ -222,7 +222,11 @@ def _restore_writer(now_ms: int):
                         shutil.copyfileobj(tail, dst, 1 << 20)
                         dst.flush()
                         os.fsync(dst.fileno())
-                    os.replace(whole, target)
+                    if left:  # the local file has shrunk since it was compared
+                        os.unlink(whole)
+                        outcome = "raced"
+                    else:
+                        os.replace(whole, target)
             finally:
                 if os.path.exists(tmp):
                     os.unlink(tmp)
@@ -285,6 +289,6 @@ def restore_sessions(plan: DataFrame, manifests_read: DataFrame, stored: DataFra
         "key", *ARCHIVE_KEY,
         F.when(raced, F.lit("conflict")).otherwise(F.col("status")).alias("status"),
         F.when(raced, F.lit(0).cast("bigint")).otherwise(F.col("bytes")).alias("bytes"),
-        F.when(raced, F.lit("target appeared during restore; left untouched")).otherwise(F.col("reason")).alias("reason"),
+        F.when(raced, F.lit("target changed during restore; left untouched")).otherwise(F.col("reason")).alias("reason"),
         "backup_path",
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from trajlake.operators import manifests as M, observations as O
@@ -20,13 +22,24 @@ def read_manifests(spark: SparkSession, tables: str, prefix: str = DEFAULT_PREFI
     return _read(spark, tables, prefix)
 
 
-def select_sessions(spark: SparkSession, tables: str) -> DataFrame:
-    """Manifests of the sessions tracked in the ship progress table, matched raw or encoded.
+def with_ids(manifests: DataFrame, ids: Sequence[str] | None) -> DataFrame:
+    """The manifests of the sessions with the given ids, raw or encoded; all for None."""
+    if ids is None:
+        return manifests
+    listed = manifests.sparkSession.createDataFrame(list(enumerate(ids)), "pos long, id string")
+    return manifests.join(M.select_sessions(manifests, listed).select("key"), "key", "left_semi")
+
+
+def select_sessions(spark: SparkSession, tables: str, ids: Sequence[str] | None = None) -> DataFrame:
+    """Manifests of the sessions with the given ids, matched raw or encoded.
 
-    The id list is the distinct tracked session ids in byte order, so the
-    selection grows with the tables. The id itself is its list position's
-    sort key, so no global numbering pass gathers the list in one task.
+    Without ``ids`` they are those of the ship progress table: the distinct tracked
+    session ids in byte order, so the selection grows with the tables. The id
+    itself is its list position's sort key, so no global numbering pass gathers the
+    list in one task.
     """
+    if ids is not None:
+        return M.select_sessions(_read(spark, tables), spark.createDataFrame(list(enumerate(ids)), "pos long, id string"))
     ids = read_table(spark, tables, "ship_progress").select(F.col("session_id").alias("id")).distinct()
     ids = ids.withColumn("pos", F.col("id"))
     return M.select_sessions(_read(spark, tables), ids)

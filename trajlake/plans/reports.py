@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trajlake.operators import headers as H, reports as R
 from trajlake.operators.spans import build_span_table, chat_spans_for_reports, tool_spans_for_reports
-from trajlake.plans.common import load_log
+from trajlake.plans.common import load_event_keys, load_log
 from trajlake.sources.tables import read_table
 
 
@@ -93,7 +93,7 @@ def event_type_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def seq_gap_report(spark: SparkSession, tables: str) -> DataFrame:
     """Holes in every session's seq numbering."""
-    return R.seq_gap_report(load_log(spark, tables))
+    return R.seq_gap_report(load_event_keys(spark, tables))
 
 
 def late_event_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +103,7 @@ def late_event_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def cap_backlog(spark: SparkSession, tables: str, max_events: int = 10_000) -> DataFrame:
     """Events kept and dropped per session when only the newest ``max_events`` are kept."""
-    return R.cap_backlog(load_log(spark, tables), max_events)
+    return R.cap_backlog(load_event_keys(spark, tables), max_events)
 
 
 def canonical_session_headers(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,7 +118,7 @@ def session_lineage(spark: SparkSession, tables: str) -> DataFrame:
 
 def session_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
     """Session ids used under more than one cwd, with their event counts."""
-    return R.session_id_collisions(load_log(spark, tables))
+    return R.session_id_collisions(load_event_keys(spark, tables))
 
 
 def delegation_tree_usage(spark: SparkSession, tables: str) -> DataFrame:
