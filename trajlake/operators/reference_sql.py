@@ -767,6 +767,31 @@ SELECT cwd, tool_name, calls, CAST(rank AS INTEGER) AS rank FROM (
 ) WHERE rank <= 5
 """
 
+# Time of completed turns: every stretch between two neighbouring starts or ends is one kind of time.
+TURN_TIME_SQL = _SPANS + """
+, done AS (
+  SELECT * FROM spans WHERE name = 'gen_ai.turn' AND closed_by = 'own_end' AND end_ms >= start_ms
+), runs AS (
+  SELECT d.trace_id, s.name, greatest(s.start_ms, d.start_ms) AS lo, least(s.end_ms, d.end_ms) AS hi
+  FROM done d JOIN spans s ON s.trace_id = d.trace_id
+  WHERE s.name <> 'gen_ai.turn' AND s.end_ms >= s.start_ms AND s.start_ms < d.end_ms AND s.end_ms > d.start_ms
+), cuts AS (
+  SELECT trace_id, start_ms AS ms FROM done UNION SELECT trace_id, end_ms FROM done
+  UNION SELECT trace_id, lo FROM runs UNION SELECT trace_id, hi FROM runs
+), stretches AS (
+  SELECT trace_id, ms AS lo, lead(ms) OVER (PARTITION BY trace_id ORDER BY ms) AS hi FROM cuts
+), kinds AS (
+  SELECT c.trace_id, c.hi - c.lo AS ms, coalesce(bool_or(r.name = 'execute_tool'), false) AS tool, count(r.name) > 0 AS busy
+  FROM stretches c LEFT JOIN runs r ON r.trace_id = c.trace_id AND r.lo <= c.lo AND r.hi >= c.hi
+  WHERE c.hi IS NOT NULL GROUP BY c.trace_id, c.lo, c.hi
+)
+SELECT any_value(d.cwd) AS cwd, any_value(d.session_id) AS session_id, any_value(d.turn) AS turn, any_value(d.open_seq) AS open_seq,
+       any_value(d.end_ms - d.start_ms) AS duration_ms,
+       coalesce(sum(ms) FILTER (WHERE tool), 0) AS tool_ms, coalesce(sum(ms) FILTER (WHERE busy AND NOT tool), 0) AS model_ms,
+       coalesce(sum(ms) FILTER (WHERE NOT busy), 0) AS other_ms
+FROM done d LEFT JOIN kinds k ON k.trace_id = d.trace_id GROUP BY d.trace_id
+"""
+
 # The 100 longest completed turns with the chat and tool spans under them.
 LONGEST_TURNS_SQL = _SPANS + """
 , kids AS (

@@ -159,6 +159,40 @@ def longest_turns(spans: DataFrame, k: int = 100) -> DataFrame:
     ).orderBy(F.col("duration_ms").desc(), F.col("cwd").asc_nulls_first(), F.col("session_id").asc_nulls_first(), F.col("open_seq").asc_nulls_first())
 
 
+def turn_time_breakdown(spans: DataFrame) -> DataFrame:
+    """Where the time of each completed turn goes: in tools, in the model, or in neither.
+
+    Tools that overlap count once, and the model counts only while no tool
+    runs. Spans are cut to their turn's time and read in order of their
+    start; each adds what lies beyond the latest end before it, once among
+    all spans and once among tools. So one shuffle by turn is enough, and no
+    turn's spans are gathered.
+    """
+    name, start, end = F.col("name"), F.col("start_ms"), F.col("end_ms")
+    in_order = F.col("end_ms") >= F.col("start_ms")
+    is_turn, is_tool = name == TURN_SPAN, name == TOOL_SPAN
+    turn = Window.partitionBy("trace_id")
+    of_turn = F.max(F.when(is_turn & (F.col("closed_by") == "own_end"), F.struct(*SESSION_KEY, "turn", "open_seq", "start_ms", "end_ms"))).over(turn)
+    runs = (
+        spans.filter(in_order).withColumn("_turn", of_turn).filter(F.col("_turn").isNotNull())
+        .withColumns({"start_ms": F.greatest(start, F.col("_turn.start_ms")), "end_ms": F.least(end, F.col("_turn.end_ms"))})
+    )
+    before = turn.orderBy("start_ms").rowsBetween(Window.unboundedPreceding, -1)
+
+    def added(kind):
+        reached = F.max(F.when(kind, end)).over(before)
+        return F.when(kind, F.greatest(end - F.greatest(start, reached), F.lit(0))).otherwise(0)
+
+    sums = runs.select("trace_id", "_turn", added(~is_turn).alias("busy"), added(is_tool).alias("tool")).groupBy("trace_id").agg(
+        F.first("_turn").alias("t"), F.sum("busy").alias("busy"), F.sum("tool").alias("tool_ms")
+    )
+    duration = F.col("t.end_ms") - F.col("t.start_ms")
+    return sums.select(
+        *(f"t.{c}" for c in (*SESSION_KEY, "turn", "open_seq")), duration.alias("duration_ms"),
+        "tool_ms", (F.col("busy") - F.col("tool_ms")).alias("model_ms"), (duration - F.col("busy")).alias("other_ms"),
+    )
+
+
 def cache_hit_ratio_by_model(spans: DataFrame) -> DataFrame:
     """Share of input tokens read from cache per provider and model."""
     s = spans.filter(F.col("name") == CHAT_SPAN).groupBy("provider", "model").agg(

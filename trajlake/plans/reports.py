@@ -56,6 +56,11 @@ def top_tools_per_project(spark: SparkSession, tables: str) -> DataFrame:
     return R.top_tools_per_project(_tools(spark, tables))
 
 
+def turn_time_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Time of each completed turn spent in tools, in the model, and in neither."""
+    return R.turn_time_breakdown(_spans(spark, tables))
+
+
 def longest_turns(spark: SparkSession, tables: str) -> DataFrame:
     """The 100 longest completed turns with the chat and tool spans under them."""
     return R.longest_turns(_spans(spark, tables))
