@@ -195,6 +195,15 @@ LOG_GROWTH = T.StructType(
     ]
 )
 
+MACHINE_LOGS = T.StructType(
+    [
+        T.StructField("machine", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("mtime_ns", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 TABLES = {
     "agent_events": AGENT_EVENTS,
     "session_headers": SESSION_HEADERS,
@@ -204,4 +213,5 @@ TABLES = {
     "ship_progress": SHIP_PROGRESS,
     "artifact_observations": ARTIFACT_OBSERVATIONS,
     "log_growth": LOG_GROWTH,
+    "machine_logs": MACHINE_LOGS,
 }
