@@ -46,6 +46,19 @@ def ingest_event_log(raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_logs(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The log of two deliveries' events, given the log of each: the same as ingesting both at once."""
+    event = Window.partitionBy(*SESSION_KEY, "seq")
+    first = event.orderBy("received_at", ~F.col("valid"), F.col("time").isNull(), "time", "type", "data")
+    return (
+        one.unionByName(other)
+        .withColumn("_rn", F.row_number().over(first))
+        .withColumn("n_copies", F.sum("n_copies").over(event))
+        .filter(F.col("_rn") == 1)
+        .select(*LOG_COLUMNS)
+    )
+
+
 def session_bucket(buckets: int) -> F.Column:
     """Stable bucket of a session, for partitioned log tables."""
     return F.pmod(F.xxhash64(F.coalesce(F.col("cwd"), F.lit("\u0000")), F.col("session_id")), F.lit(buckets)).cast("int")
