@@ -76,11 +76,13 @@ def test_benchmark_leaks(spark, make_docs):
     items = [(i, item(n)) for i, n in enumerate([5, 6, 12, 30, 60, 200])] + [(6, "two words"), (7, None), (8, "")]
     docs = [(100 + i, f"{item(3000)} {(t or '').upper().replace(' ', ', ')}. {item(500)}") for i, t in items]
     docs += [(200 + 10 * i + int(share * 9), item(50) + " " + " ".join(t.split()[: int(len(t.split()) * share)]) + " " + item(50)) for i, t in items[3:6] for share in (0.5, 0.85, 0.95)]
-    docs += [(300, "Two words!"), (301, None), (302, ""), (303, items[4][1]), (304, items[4][1])]
-    shingles = lambda t: {tuple(w[i : i + 5]) for w in [re.findall(r"\w+", (t or "").lower())] if w for i in range(max(1, len(w) - 4))}
-    want = {(d, i) for d, t in docs for i, q in items if shingles(q) and len(shingles(t) & shingles(q)) >= 0.8 * len(shingles(q))}
+    docs += [(305, "two other words"), (306, "only two WORDS here"), (300, "Two words!"), (301, None), (302, ""), (303, items[4][1]), (304, items[4][1])]
+    split = lambda t: re.findall(r"\w+", (t or "").lower())
+    runs = lambda w, n: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+    held = lambda t, q: len(runs(t, min(5, len(q))) & runs(q, min(5, len(q)))) >= 0.8 * len(runs(q, min(5, len(q))))
+    want = {(d, i) for d, t in docs for i, q in items if split(q) and held(split(t), split(q))}
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = benchmark_leaks.find_leaks(make_docs(docs), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == sorted(want)
-    assert {(300, 6), (303, 4), (304, 4)} <= want
+    assert {(106, 6), (300, 6), (306, 6), (303, 4), (304, 4)} <= want and (305, 6) not in want
     assert benchmark_leaks.find_leaks(make_docs([]), benchmark).count() == 0

@@ -1,6 +1,7 @@
 """Find benchmark items inside documents, however long the documents are.
 
-Texts are compared by their distinct runs of five words. Each item is searched
+Texts are compared by their distinct runs of five words, and an item of fewer
+words by runs as long as itself. Each item is searched
 by a sketch of its smallest shingle hashes (MinHash). Items are partitioned by
 size, and each size class has a sketch just large enough that an item of which
 80% occur in a document must show a known number of sketch hits there; so the
@@ -10,6 +11,8 @@ verified on the shingles' own words.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from trajlake.llm.common import broadcast_if_small, drop_documents, keyed, read_corpus
@@ -21,15 +24,15 @@ MIN_CONTAINMENT = 0.8
 SPARE_HITS = 2
 
 
-def shingles(text: Column, made) -> Column:
-    """``made`` of each run of five words, without repeats; of all words where there are fewer; none of no words.
+def shingles(text: Column, made, length: int = SHINGLE_WORDS) -> Column:
+    """``made`` of each run of ``length`` words, without repeats; of all words where there are fewer; none of no words.
 
     Words are lower-cased runs of letters and digits. They are bound as a
     lambda's argument, so that a text is split once and not for each run.
     """
     found = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    run = lambda w: lambda first, i: made(first, *(F.get(w, i + k) for k in range(1, SHINGLE_WORDS)))
-    whole = lambda w: F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))
+    run = lambda w: lambda first, i: made(first, *(F.get(w, i + k) for k in range(1, length)))
+    whole = lambda w: F.greatest(F.size(w) - length + 1, F.lit(1))
     runs = lambda w: F.when(F.size(w) > 0, F.array_distinct(F.slice(F.transform(w, run(w)), F.lit(1), whole(w))))
     return F.transform(F.array(found), runs)[0]
 
@@ -56,9 +59,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     """Pairs of a document and an item of which it holds at least ``min_containment``.
 
     Columns: ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and
-    ``containment``. Null and empty texts are in no pair. A text of fewer than
-    five words is one shingle, so a short item is found only in a document of
-    the same words. Of rows that repeat an id, each that matches gives a pair;
+    ``containment``. Null and empty texts are in no pair. An item of fewer than
+    five words is one shingle, found wherever its words stand in a row, so a
+    benchmark with items like "yes" marks much. Of rows that repeat an id, each that matches gives a pair;
     other columns are ignored.
     """
     items = write_once(
@@ -70,7 +73,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
         )
     )
     sketch = write_once(sketches(items, min_containment))
-    hashed = docs.select("doc_id", F.explode(shingles(F.col("text"), F.xxhash64)).alias("hash"))
+    run_length = F.size(F.split(F.get("item_runs", F.lit(0)), " "))
+    lengths = [n for (n,) in items.filter("item_runs IS NOT NULL").select(run_length).distinct().collect()] or [SHINGLE_WORDS]
+    runs = lambda made: reduce(F.array_union, (shingles(F.col("text"), made, n) for n in sorted(lengths)))
+    hashed = docs.select("doc_id", F.explode(runs(F.xxhash64)).alias("hash"))
     candidates = write_once(
         hashed.join(broadcast_if_small(sketch), "hash")
         .groupBy("doc_id", "item")
@@ -79,7 +85,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
         .select("doc_id", "item")
     )
     texts = docs.select("doc_id", "text").join(broadcast_if_small(candidates), "doc_id")
-    shared = F.size(F.array_intersect("item_runs", shingles(F.col("text"), joined)))
+    shared = F.size(F.array_intersect("item_runs", runs(joined)))
     return (
         texts.join(items.select("item", "item_id", "item_runs"), "item")
         .select("doc_id", "item_id", F.size("item_runs").alias("item_shingles"), shared.alias("shared_shingles"))

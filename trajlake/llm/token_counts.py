@@ -56,6 +56,14 @@ class CountTree:
         self.build([count(text[a:b]) for a, b in zip(self.starts, [*self.starts[1:], len(text)])])
         self.encoded = len(text)
 
+    @classmethod
+    def saved(cls, text: str, starts: list[int], sums: list[int], count) -> CountTree:
+        """The tree of ``text`` as it was saved; nothing is encoded."""
+        tree = cls.__new__(cls)
+        tree.text, tree.count, tree.starts, tree.sums = text, count, list(starts), list(sums)
+        tree.leaves, tree.encoded = len(starts), 0
+        return tree
+
     def build(self, counts: list[int]) -> None:
         self.leaves = len(counts)
         self.sums = [0] * self.leaves + counts
@@ -76,9 +84,10 @@ class CountTree:
     def edit(self, edits: list[tuple[int, int, str]]) -> None:
         """Replace each ``text[start:end]`` by a new text; edits are in order and do not overlap.
 
-        A leaf border holds if the characters on both its sides stay. Runs of
-        leaves between borders that hold keep their place in the tree: the
-        first leaf takes the run's new count and the others none.
+        A leaf border holds if the characters on both its sides stay. The text
+        between two borders that hold is cut into leaves anew. They take the
+        places of the old ones in the tree, which is summed again from its
+        leaves only where these are too few.
         """
         pieces, at, shifts, runs = [], 0, [], []
         for start, end, new in edits:
@@ -93,23 +102,31 @@ class CountTree:
             shifts.append((end, len(new) - (end - start)))
         old_size = len(self.text)
         self.text = "".join([*pieces, self.text[at:]])
-        self.encoded, moved, k, starts = 0, 0, 0, []
-        borders = [*self.starts, old_size]
-        begin = 0
+        self.encoded, moved, k, begin = 0, 0, 0, 0
+        borders, old_counts = [*self.starts, old_size], self.sums[self.leaves :]
+        starts, counts = [], []
         for first, last in runs:
             starts += [s + moved for s in borders[begin:first]]
+            counts += old_counts[begin:first]
             new_first = borders[first] + moved
             while k < len(shifts) and shifts[k][0] <= borders[last]:
                 moved += shifts[k][1]
                 k += 1
             new_last = borders[last] + moved
-            self.set_leaf(first, self.count(self.text[new_first:new_last]))
-            for leaf in range(first + 1, last):
-                self.set_leaf(leaf, 0)
+            new = cuts(self.text, new_first, new_last)
+            unused = last - first - len(new)
+            starts += new + [new_last] * unused
+            counts += [self.count(self.text[a:b]) for a, b in zip(new, [*new[1:], new_last])] + [0] * unused
             self.encoded += new_last - new_first
-            starts += [new_first, *[new_last] * (last - first - 1)]
             begin = last
         self.starts = starts + [s + moved for s in borders[begin:-1]]
+        counts += old_counts[begin:]
+        if len(counts) > self.leaves:
+            self.build(counts)
+        else:
+            for first, last in runs:
+                for leaf in range(first, last):
+                    self.set_leaf(leaf, counts[leaf])
 
 
 def mask_mail(text: str) -> list[tuple[int, int, str]]:
@@ -117,24 +134,16 @@ def mask_mail(text: str) -> list[tuple[int, int, str]]:
     return [(m.start(), m.end(), MASK) for m in MAIL.finditer(text)] if "@" in text else []
 
 
-def count_tokens(docs: DataFrame, ranks: str, edits=mask_mail) -> DataFrame:
-    """Tokens of every text before and after ``edits(text)``, and how much had to be encoded again.
-
-    ``ranks`` is the path of the tokenizer's rank file on the driver; Spark
-    ships it to the executors. A null or empty text has no tokens. ``tree``
-    holds the sums after the edits and ``leaf_starts`` the leaves' places in the
-    edited text, so that later edits can go on from there. Repeated rows each
-    get their result; other columns are ignored.
-    """
+def _count(docs: DataFrame, ranks: str, edits, tree_of, column: str) -> DataFrame:
     docs.sparkSession.sparkContext.addFile(ranks)
     name = os.path.basename(ranks)
 
-    def work(texts: list[str | None]):
+    def work(values: list):
         encode = encoder(SparkFiles.get(name)).encode_ordinary
         rows = []
-        for text in texts:
-            tree = CountTree(text or "", lambda part: len(encode(part)))
-            before, changes = tree.total, edits(text or "")
+        for value in values:
+            tree = tree_of(value, lambda part: len(encode(part)))
+            before, changes = tree.total, edits(tree.text)
             tree.encoded = 0
             if changes:
                 tree.edit(changes)
@@ -142,7 +151,35 @@ def count_tokens(docs: DataFrame, ranks: str, edits=mask_mail) -> DataFrame:
         return list(zip(*rows))
 
     columns = "tokens long, tokens_after long, n_edits int, encoded_again long, leaf_starts array<int>, tree array<long>"
-    return map_texts(docs, columns, work)
+    return map_texts(docs, columns, work, column)
+
+
+def count_tokens(docs: DataFrame, ranks: str, edits=mask_mail) -> DataFrame:
+    """Tokens of every text before and after ``edits(text)``, and how much had to be encoded again.
+
+    ``ranks`` is the path of the tokenizer's rank file on the driver; Spark
+    ships it to the executors. A null or empty text has no tokens. ``tree``
+    holds the sums after the edits and ``leaf_starts`` the leaves' places in the
+    edited text; ``recount_tokens`` goes on from there. Repeated rows each
+    get their result; other columns are ignored.
+    """
+    return _count(docs, ranks, edits, lambda text, count: CountTree(text or "", count), "text")
+
+
+def recount_tokens(docs: DataFrame, ranks: str, edits) -> DataFrame:
+    """The same for texts counted before, of which only what ``edits`` touches is encoded.
+
+    ``docs`` holds each text as the edits before left it, beside the
+    ``leaf_starts`` and ``tree`` saved then. Without these a text is counted anew.
+    """
+
+    def tree_of(saved: dict, count) -> CountTree:
+        text = saved["text"] or ""
+        if saved["leaf_starts"] is None or saved["tree"] is None:
+            return CountTree(text, count)
+        return CountTree.saved(text, saved["leaf_starts"], saved["tree"], count)
+
+    return _count(docs.select("doc_id", F.struct("text", "leaf_starts", "tree").alias("saved")), ranks, edits, tree_of, "saved")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
