@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import tables
 from tests.oracle import duck_rows
 from trajlake.operators import reference_sql as SQL
+from trajlake.operators.reports import approx_daily_active_sessions
 from trajlake.plans import reports as P
 
 
@@ -45,3 +46,11 @@ def test_daily_active_sessions_within_tolerance(spark, folder):
         approx, n = got[key]
         assert n == events
         assert abs(approx - sessions) <= (2 if sessions < 40 else 0.05 * sessions), (key, approx, sessions)
+
+
+def test_counting_sessions_takes_little_memory_per_project(spark):
+    """A project and day is one growing sketch, not thousands of registers set aside for a single session."""
+    log = spark.range(500).selectExpr("cast(id as string) as cwd", "'s' as session_id", "id as time")
+    daily = approx_daily_active_sessions(log)
+    assert "more fields" not in daily._jdf.queryExecution().executedPlan().toString()
+    assert {r.sessions for r in daily.collect()} == {1} and daily.count() == 500

@@ -6,6 +6,8 @@ distinct counts use structs so a null cwd still counts as a session.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from trajlake import SESSION_KEY
@@ -244,13 +246,16 @@ def tool_error_breakdown(spans: DataFrame) -> DataFrame:
 def approx_daily_active_sessions(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sessions and exact events per UTC day and cwd.
 
-    HyperLogLog++ sketches merge across tasks, so no task ever holds the
-    set of session ids of a day.
+    HyperLogLog sketches merge across tasks, so no task ever holds the
+    set of session ids of a day. A sketch grows with what it counts: most
+    projects have few sessions a day, and many projects fit in a task's memory.
     """
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sessions = F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k))
     return (
         log.filter(F.col("time").isNotNull())
         .groupBy(utc_day_of_ms(F.col("time")).alias("day"), "cwd")
-        .agg(F.approx_count_distinct("session_id", rsd).alias("sessions"), F.count(F.lit(1)).alias("events"))
+        .agg(sessions.alias("sessions"), F.count(F.lit(1)).alias("events"))
     )
 
 
