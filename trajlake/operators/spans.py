@@ -583,9 +583,14 @@ def chat_spans_for_reports(log: DataFrame, context: bool = False) -> DataFrame:
     drain changes, so they skip the span table's drain join, id digests and
     checkpoints and read one lazily built frame. Superseded spans are left
     out and spans still open are labelled ``drain``; their ``end_ms`` stays
-    null. With ``context`` the provider and model are attached.
+    null. With ``context`` the provider and model are attached; the typed rows
+    are stored then, since both the spans and the models come from them.
     """
-    f = SpanFrames(span_input(log).filter(F.col("keep")))
+    from trajlake.operators.typed import typed_rows
+    from trajlake.session import write_once
+
+    rows = typed_rows(log)
+    f = SpanFrames(write_once(rows.drop("arguments")).withColumn("arguments", F.lit(None).cast("string")) if context else rows)
     return _as_reported(f.chats_with_context() if context else f.chats, CHAT_SPAN)
 
 

@@ -58,13 +58,17 @@ def _reject_reason(valid, j) -> F.Column:
     return reason
 
 
+def _with_valid(log: DataFrame) -> DataFrame:
+    if "valid" in log.columns:
+        return log
+    from trajlake.operators.log import is_json_object
+
+    return log.withColumn("valid", is_json_object(F.col("data")))
+
+
 def parse_events(log: DataFrame) -> DataFrame:
     """Known-type rows of the log with their parsed payload and reject reason."""
-    if "valid" not in log.columns:
-        from trajlake.operators.log import is_json_object
-
-        log = log.withColumn("valid", is_json_object(F.col("data")))
-    known = log.filter(F.col("type").isin(KNOWN_TYPES))
+    known = _with_valid(log).filter(F.col("type").isin(KNOWN_TYPES))
     parsed = known.withColumn("_j", F.when(F.col("valid"), F.from_json("data", schemas.EVENT_PAYLOAD)))
     return parsed.withColumn("_reason", _reject_reason(F.col("valid"), F.col("_j")))
 
@@ -119,8 +123,14 @@ def flatten(parsed: DataFrame, extra: list | None = None) -> DataFrame:
 
 
 def typed_rows(log: DataFrame) -> DataFrame:
-    """Known, well-formed events with typed payload columns plus ``has_error``."""
-    return flatten(parse_events(log).filter(F.col("_reason").isNull()))
+    """Known, well-formed events with typed payload columns plus ``has_error``.
+
+    Incomplete payloads are dropped while they are unpacked. As a filter on the
+    parsed columns, Spark would parse the text once more for every field it tests.
+    """
+    known = _with_valid(log).filter(F.col("type").isin(KNOWN_TYPES) & F.col("valid"))
+    whole = F.filter(F.array(F.from_json("data", schemas.EVENT_PAYLOAD)), lambda j: _reject_reason(F.lit(True), j).isNull())
+    return flatten(known.withColumn("_j", F.explode(whole)))
 
 
 def typed_events(log: DataFrame) -> DataFrame:
