@@ -595,6 +595,8 @@ def chat_spans_for_reports(log: DataFrame, context: bool = False) -> DataFrame:
 
 
 def tool_spans_for_reports(log: DataFrame) -> DataFrame:
-    """Tool spans as the span table holds them (see ``chat_spans_for_reports``)."""
-    f = SpanFrames(span_input(log).filter(F.col("keep")))
+    """Tool spans as the span table holds them (see ``chat_spans_for_reports``), from rows stored for the calls and their results."""
+    from trajlake.session import write_once
+
+    f = SpanFrames(write_once(span_input(log)).filter(F.col("keep")))
     return _as_reported(f.tools, TOOL_SPAN)
