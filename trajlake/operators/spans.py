@@ -508,14 +508,20 @@ def build_span_table(log: DataFrame, max_args: int = MAX_TOOL_ARGUMENTS) -> Data
     return with_ids(spans).select(*SPAN_COLUMNS)
 
 
+def _without_arguments(log: DataFrame) -> tuple[DataFrame, SpanFrames]:
+    """Slim rows of the log and their spans, both stored, so that the log is read and parsed once for all that follows."""
+    from trajlake.session import write_once
+
+    slim = write_once(span_input(log).withColumn("arguments", F.lit(None).cast("string")))
+    return slim, SpanFrames(slim.filter(F.col("keep")), keep_rows=write_once)
+
+
 def drain_open_spans(log: DataFrame, at_ms: int | None = None) -> DataFrame:
     """Spans still open at shutdown, closed without error: tools, then steps, then turns."""
-    from trajlake.operators.typed import typed_rows
-
-    f = SpanFrames(typed_rows(log.filter(F.col("valid"))))
+    slim, f = _without_arguments(log)
     cols = [*SESSION_KEY, "name", "open_seq", "close_seq", "end_ms", "closed_by", "status_code", "status_message"]
     spans = f.turns.select(*cols).unionByName(f.chats.select(*cols)).unionByName(f.tools.select(*cols))
-    drained = drain(spans.filter(F.col("closed_by") == "open"), session_last_time(log), at_ms)
+    drained = drain(spans.filter(F.col("closed_by") == "open"), session_last_time(slim), at_ms)
     order = F.when(F.col("name") == TOOL_SPAN, 1).when(F.col("name") == CHAT_SPAN, 2).otherwise(3).cast("int")
     return drained.select(*SESSION_KEY, "name", "open_seq", "end_ms", "closed_by", "status_code", order.alias("drain_order"))
 
