@@ -37,9 +37,10 @@ def test_incomplete_payloads_are_dropped_without_another_parse(spark):
 
 @pytest.mark.parametrize("job, found", [
     (S.drain_open_spans, 3),
+    (lambda rows: S.live_span_status(rows, 2000), 1),
     (S.tool_spans_for_reports, 1),
     (lambda rows: S.chat_spans_for_reports(rows, context=True), 1),
-], ids=["drain", "tools", "chats"])
+], ids=["drain", "live", "tools", "chats"])
 def test_spans_come_from_stored_rows(spark, job, found):
     spans = job(log(spark))
     assert spans.count() == found

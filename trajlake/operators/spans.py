@@ -533,9 +533,7 @@ def live_span_status(log: DataFrame, as_of_ms: int) -> DataFrame:
     has no disposal signal). A span is open when it started at or before
     ``as_of_ms`` and had not ended by then.
     """
-    from trajlake.operators.typed import typed_rows
-
-    f = SpanFrames(typed_rows(log.filter(F.col("valid"))))
+    slim, f = _without_arguments(log)
     cols = ["name", "start_ms", "end_ms", "closed_by"]
     spans = f.turns.select(*cols).unionByName(f.chats.select(*cols)).unionByName(f.tools.select(*cols))
     asof = F.lit(as_of_ms).cast("bigint")
@@ -545,7 +543,7 @@ def live_span_status(log: DataFrame, as_of_ms: int) -> DataFrame:
         .select("name", F.lit(False).alias("_session"))
     )
     live = (
-        log.filter(F.col("time").isNotNull() & (F.col("time") <= asof))
+        slim.filter(F.col("time").isNotNull() & (F.col("time") <= asof))
         .select(*SESSION_KEY)
         .distinct()
         .select(F.lit(None).cast("string").alias("name"), F.lit(True).alias("_session"))
