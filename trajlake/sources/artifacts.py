@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from trajlake.functions.batches import packed, rows_of
 from trajlake.session import ship_package
 from trajlake.sources.store import open_store
 
@@ -68,23 +69,23 @@ def scan_artifacts(spark: SparkSession, root: str) -> DataFrame:
     return listed.withColumn("observed_at", F.current_timestamp())
 
 
+_FILES = pa.schema([("path", pa.string()), ("size_bytes", pa.int64()), ("mtime_ns", pa.int64()), ("content", pa.binary())])
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import pyarrow.fs as pafs
 
     fs = pafs.LocalFileSystem()
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = []
-        for p in paths:
-            try:
-                with fs.open_input_stream(p) as f:
-                    contents.append(f.read())
-            except OSError:
-                contents.append(None)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("path"), batch.column("size_bytes"), batch.column("mtime_ns"), pa.array(contents, pa.binary())],
-            names=["path", "size_bytes", "mtime_ns", "content"],
-        )
+
+    def read(path: str) -> bytes | None:
+        try:
+            with fs.open_input_stream(path) as f:
+                return f.read()
+        except OSError:
+            return None
+
+    listed = (row for batch in batches for row in rows_of(batch, ("path", "size_bytes", "mtime_ns")))
+    return packed(((*row, read(row[0])) for row in listed), _FILES)
 
 
 def read_local_artifacts(spark: SparkSession, root: str) -> DataFrame:

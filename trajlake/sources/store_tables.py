@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from trajlake.functions.batches import packed
 from trajlake.session import ship_package
 from trajlake.sources.store import open_store
 
@@ -24,24 +25,23 @@ def _objects(store: str, prefix: str, manifests: bool):
 
         fs, base = open_store(store)
         clean = prefix.strip("/")
-        for batch in batches:
-            out = {"object_key": [], "content": [], "last_modified_ns": []}
-            for project in batch.column("project").to_pylist():
-                folder = "/".join(x for x in (base, clean, project) if x)
-                for sess in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
-                    if sess.type != pafs.FileType.Directory:
+
+        def objects(project: str) -> Iterator[tuple]:
+            folder = "/".join(x for x in (base, clean, project) if x)
+            for sess in fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
+                if sess.type != pafs.FileType.Directory:
+                    continue
+                for obj in fs.get_file_info(pafs.FileSelector(sess.path, allow_not_found=True)):
+                    name = obj.base_name
+                    wanted = name == "_manifest.json" if manifests else name.endswith(".jsonl.zstd")
+                    if obj.type != pafs.FileType.File or not wanted:
                         continue
-                    for obj in fs.get_file_info(pafs.FileSelector(sess.path, allow_not_found=True)):
-                        name = obj.base_name
-                        wanted = name == "_manifest.json" if manifests else name.endswith(".jsonl.zstd")
-                        if obj.type != pafs.FileType.File or not wanted:
-                            continue
-                        with fs.open_input_stream(obj.path) as f:
-                            data = f.read()
-                        out["object_key"].append("/".join(x for x in (clean, project, sess.base_name, name) if x))
-                        out["content"].append(data)
-                        out["last_modified_ns"].append(obj.mtime_ns)
-            yield pa.RecordBatch.from_pydict(out, schema=_OBJ)
+                    with fs.open_input_stream(obj.path) as f:
+                        data = f.read()
+                    yield "/".join(x for x in (clean, project, sess.base_name, name) if x), data, obj.mtime_ns
+
+        projects = (project for batch in batches for project in batch.column("project").to_pylist())
+        return packed((found for project in projects for found in objects(project)), _OBJ)
 
     return run
 
