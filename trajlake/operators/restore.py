@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from trajlake import ARCHIVE_KEY
+from trajlake.functions.batches import rows_of
 from trajlake.functions.joins import join_on
 from trajlake.operators.manifests import artifact_key_parts, audit_archive_integrity
 from trajlake.session import ship_package
@@ -43,8 +44,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out["prefix_sha256"].append(state["p"].hexdigest() if cut is not None and cut <= state["n"] else None)
 
     for batch in batches:
-        cols = [batch.column(c).to_pylist() for c in ("project_dir", "session_id", "content", "cut")]
-        for proj, sess, content, cut in zip(*cols):
+        for proj, sess, content, cut in rows_of(batch, ("project_dir", "session_id", "content", "cut")):
             key = (proj, sess)
             if key != state["key"]:
                 flush()
@@ -236,8 +236,7 @@ def _restore_writer(now_ms: int):
             out["written"].append(cur["written"])
 
         for batch in batches:
-            cols = [batch.column(c).to_pylist() for c in ("key", "target", "action", "skip", "content")]
-            for key, target, action, skip, content in zip(*cols):
+            for key, target, action, skip, content in rows_of(batch, ("key", "target", "action", "skip", "content")):
                 if key != cur["key"]:
                     finish()
                     folder = os.path.dirname(target)
